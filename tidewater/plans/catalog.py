@@ -6,9 +6,29 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import topn
+from tidewater.plans import basic, topn
 
 JOBS = {
     "window_top_n": topn.window_top_n,
     "alert_top_sensors": topn.alert_top_sensors,
+    "ingest_reading_lines": basic.ingest_reading_lines,
+    "ingest_number_lines": basic.ingest_number_lines,
+    "map_project": basic.map_project,
+    "filter_equals": basic.filter_equals,
+    "flatmap_conditional": basic.flatmap_conditional,
+    "flatmap_tokenize": basic.flatmap_tokenize,
+    "word_count": basic.word_count,
+    "split_by_filter": basic.split_by_filter,
+    "route_side_outputs": basic.route_side_outputs,
+    "threshold_alerts": basic.threshold_alerts,
+    "partition_by_key": basic.partition_by_key,
+    "partition_custom": basic.partition_custom,
+    "partition_random": basic.partition_random,
+    "partition_rebalance": basic.partition_rebalance,
+    "union_all": basic.union_all,
+    "connect_comap": basic.connect_comap,
+    "join_streams_inner": basic.join_streams_inner,
+    "broadcast_lookup": basic.broadcast_lookup,
+    "valve_ack_summary": basic.valve_ack_summary,
+    "unacked_commands": basic.unacked_commands,
 }
