@@ -6,7 +6,7 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import basic, topn
+from tidewater.plans import basic, running, topn
 
 JOBS = {
     "window_top_n": topn.window_top_n,
@@ -31,4 +31,19 @@ JOBS = {
     "broadcast_lookup": basic.broadcast_lookup,
     "valve_ack_summary": basic.valve_ack_summary,
     "unacked_commands": basic.unacked_commands,
+    "running_min": running.running_min,
+    "running_max": running.running_max,
+    "running_max_by": running.running_max_by,
+    "running_reduce": running.running_reduce,
+    "running_sum": running.running_sum,
+    "running_avg": running.running_avg,
+    "jump_alerts": running.jump_alerts,
+    "jump_alerts_ttl": running.jump_alerts_ttl,
+    "running_histogram": running.running_histogram,
+    "running_top_values": running.running_top_values,
+    "window_global_trigger": running.window_global_trigger,
+    "window_count_tumbling": running.window_count_tumbling,
+    "window_count_sliding": running.window_count_sliding,
+    "timer_inactivity": running.timer_inactivity,
+    "running_word_count": running.running_word_count,
 }
