@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -22,7 +23,7 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -40,10 +41,15 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64().astype("datetime64[us]").astype("int64").item()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=datetime.timezone.utc)
+        delta = v - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+        return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
     if isinstance(v, np.datetime64):
         return v.astype("datetime64[us]").astype("int64").item()
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -61,7 +67,9 @@ def canon(rows: pd.DataFrame) -> list[tuple]:
 
 
 def spark_rows(df: DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns)
+    rows = [tuple(r) for r in df.collect()]
+    return pd.DataFrame({c: pd.Series([r[i] for r in rows], dtype=object) for i, c in enumerate(df.columns)},
+                        columns=df.columns)
 
 
 def assert_matches(df: DataFrame, base_dir: str, sql: str) -> int:

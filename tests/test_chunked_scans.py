@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tests.oracle import assert_matches
-from tidewater.plans import running, sql
+from tidewater.plans import lateness, running, sql, windows
 
 KEYED = ["running_min", "running_max", "running_max_by", "running_reduce", "running_sum", "running_avg",
          "jump_alerts", "jump_alerts_ttl", "running_histogram", "running_top_values", "window_global_trigger",
@@ -23,12 +23,29 @@ def small_width(sf_small):
     return max(1, (hi - lo) // 40)
 
 
+GLOBAL = ["watermark_trace", "watermark_monotonic", "watermark_bounded", "late_readings_audit",
+          "late_side_output", "allowed_lateness", "watermark_idle_sources", "parity_windows_late_data"]
+SESSIONS = ["window_session", "window_session_dynamic"]
+
+
 @pytest.mark.parametrize("name", KEYED)
 def test_many_chunks_match_reference_sql(spark, sf_small, small_width, name):
     df = getattr(running, name)(spark, sf_small, width=small_width)
     assert_matches(df, sf_small, sql.load(name))
 
 
+@pytest.mark.parametrize("name", GLOBAL)
+def test_global_watermark_over_many_chunks(spark, sf_small, small_width, name):
+    df = getattr(lateness, name)(spark, sf_small, width=small_width)
+    assert_matches(df, sf_small, sql.load(name))
+
+
+@pytest.mark.parametrize("name", SESSIONS)
+def test_sessions_over_many_chunks(spark, sf_small, small_width, name):
+    df = getattr(windows, name)(spark, sf_small, width=small_width)
+    assert_matches(df, sf_small, sql.load(name))
+
+
 def test_word_counts_across_line_blocks(spark, sf_small):
     df = running.running_word_count(spark, sf_small, lines_per_chunk=3)
     assert_matches(df, sf_small, sql.load("running_word_count"))

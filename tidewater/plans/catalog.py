@@ -6,7 +6,7 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import basic, running, topn
+from tidewater.plans import basic, lateness, running, topn, windows
 
 JOBS = {
     "window_top_n": topn.window_top_n,
@@ -46,4 +46,26 @@ JOBS = {
     "window_count_sliding": running.window_count_sliding,
     "timer_inactivity": running.timer_inactivity,
     "running_word_count": running.running_word_count,
+    "window_tumbling_event": windows.window_tumbling_event,
+    "window_sliding_event": windows.window_sliding_event,
+    "window_all": windows.window_all,
+    "window_tumbling_arrival": windows.window_tumbling_arrival,
+    "window_sliding_arrival": windows.window_sliding_arrival,
+    "window_reduce": windows.window_reduce,
+    "window_aggregate": windows.window_aggregate,
+    "window_process": windows.window_process,
+    "window_aggregate_bounds": windows.window_aggregate_bounds,
+    "site_window_levels": windows.site_window_levels,
+    "window_session": windows.window_session,
+    "window_session_dynamic": windows.window_session_dynamic,
+    "watermark_trace": lateness.watermark_trace,
+    "watermark_monotonic": lateness.watermark_monotonic,
+    "watermark_bounded": lateness.watermark_bounded,
+    "late_readings_audit": lateness.late_readings_audit,
+    "late_side_output": lateness.late_side_output,
+    "allowed_lateness": lateness.allowed_lateness,
+    "timer_arrival_time": lateness.timer_arrival_time,
+    "timer_event_time": lateness.timer_event_time,
+    "watermark_idle_sources": lateness.watermark_idle_sources,
+    "parity_windows_late_data": lateness.parity_windows_late_data,
 }
