@@ -6,7 +6,7 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import basic, lateness, running, topn, windows
+from tidewater.plans import basic, lateness, running, topn, udfs, windows
 
 JOBS = {
     "window_top_n": topn.window_top_n,
@@ -68,4 +68,9 @@ JOBS = {
     "timer_event_time": lateness.timer_event_time,
     "watermark_idle_sources": lateness.watermark_idle_sources,
     "parity_windows_late_data": lateness.parity_windows_late_data,
+    "udf_scalar": udfs.udf_scalar,
+    "udtf_flatmap": udfs.udtf_flatmap,
+    "udf_partition_lifecycle": udfs.udf_partition_lifecycle,
+    "udaf_accumulator": udfs.udaf_accumulator,
+    "keyed_process": udfs.keyed_process,
 }
