@@ -6,7 +6,7 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import basic, lateness, running, topn, udfs, windows
+from tidewater.plans import basic, io, lateness, running, topn, udfs, windows
 
 JOBS = {
     "window_top_n": topn.window_top_n,
@@ -73,4 +73,13 @@ JOBS = {
     "udf_partition_lifecycle": udfs.udf_partition_lifecycle,
     "udaf_accumulator": udfs.udaf_accumulator,
     "keyed_process": udfs.keyed_process,
+    "sink_bucketed_files": io.sink_bucketed_files,
+    "sink_labelled_text": io.sink_labelled_text,
+    "sink_rolling_files": io.sink_rolling_files,
+    "sink_kafka": io.sink_kafka,
+    "sink_kafka_keyed": io.sink_kafka_keyed,
+    "src_kafka": io.src_kafka,
+    "ingest_feed_messages": io.ingest_feed_messages,
+    "feed_to_hourly_files": io.feed_to_hourly_files,
+    "jump_alerts_to_kafka": io.jump_alerts_to_kafka,
 }

@@ -35,14 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Streaming checkpoints, lineage cuts and staged outputs live below it, so
-    they survive the loss of any executor. Raises when the session names none:
-    a machine-local folder would not survive on a cluster.
+    they survive the loss of any executor. When the session names none, the
+    folder ``_checkpoints`` of the session's warehouse (the shared storage of
+    its managed tables) is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 

@@ -40,3 +40,12 @@ def keyed_readings(readings: DataFrame, *extra: str) -> DataFrame:
     """
     cols = list(dict.fromkeys(("seq", "id", "ts", "vc") + tuple(extra)))
     return arrivals(readings.where(F.col("vc").isNotNull()), *cols)
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``base_dir`` read as a file stream (its files in landing order)."""
+    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(base_dir)
