@@ -82,4 +82,5 @@ JOBS = {
     "ingest_feed_messages": io.ingest_feed_messages,
     "feed_to_hourly_files": io.feed_to_hourly_files,
     "jump_alerts_to_kafka": io.jump_alerts_to_kafka,
+    "window_top_n_stream": io.window_top_n_stream,
 }

@@ -134,3 +134,14 @@ def jump_alerts_to_kafka(spark: SparkSession, base_dir: str, topic: str = ALERTS
     recs = ksink.records(alerts, topic, ksink.utf8(text))
     runner.run_to_files(recs, f"{out}/records", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/records").select("topic", "value")
+
+
+def window_top_n_stream(spark: SparkSession, base_dir: str, n: int = 2, size: int = 10, slide: int = 5,
+                        delay: int = 3, run: str | None = None) -> DataFrame:
+    """Streaming top-N: per sliding event-time window, the ``n`` most frequent levels, emitted once when the
+    per-arrival watermark (delay ``delay`` seconds) closes the window; rows behind it are dropped for it."""
+    from tidewater.streaming import topn as stream_topn
+
+    configure(spark)
+    out = job_dir(spark, "window_top_n_stream", run)
+    return stream_topn.run(spark, stream_table(spark, base_dir, "readings"), out, n, size, slide, delay)

@@ -68,14 +68,14 @@ def write_rolling(df: DataFrame, path: str, limit_bytes: int = 1024, prefix: str
     part: file, lines, bytes, first_seq, last_seq (writing happens when it is
     evaluated, e.g. by :func:`roll_files`).
     """
-    from pyarrow import fs as pafs
+    from tidewater.sinks.fs import resolve
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         writer = ctx.partitionId() if ctx is not None else 0
-        filesystem, root = pafs.FileSystem.from_uri(path)
+        filesystem, root = resolve(path)
         filesystem.create_dir(root, recursive=True)
         report = []
         part, buf, size, first, last = 0, [], 0, None, None
