@@ -157,6 +157,10 @@ def mean_aggregate() -> Aggregate:
     )
 
 
+# rows folded per group-by on the map side of a user aggregate
+PARTIAL_ROWS = 1_000_000
+
+
 def aggregate_by_key(df: DataFrame, key: str, value: str, agg: Aggregate) -> DataFrame:
     """Run ``agg`` per ``key``: partial accumulators per input partition, merged after one shuffle.
 
@@ -168,24 +172,39 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, agg: Aggregate) -> Dat
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
+        pending: list[pd.DataFrame] = []
+        rows = 0
+
+        def fold() -> None:
+            pdf = pd.concat(pending, ignore_index=True)
+            for k, values in pdf.groupby(key, sort=False, dropna=False)[value]:
+                accs[k] = agg.add(accs.get(k, agg.create()), values)
+
         for pdf in batches:
-            for k, part in pdf.groupby(key, sort=False, dropna=False):
-                accs[k] = agg.add(accs.get(k, agg.create()), part[value])
+            pending.append(pdf)
+            rows += len(pdf)
+            if rows >= PARTIAL_ROWS:
+                fold()
+                pending, rows = [], 0
+        if pending:
+            fold()
         yield pd.DataFrame({key: list(accs.keys()), "_acc": [pickle.dumps(a) for a in accs.values()]})
 
     partial_schema = T.StructType([T.StructField(key, key_type), T.StructField("_acc", T.BinaryType())])
     parts = df.select(key, value).mapInPandas(partial, partial_schema)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for blob in pdf["_acc"]:
-            acc = agg.merge(acc, pickle.loads(blob))
-        row = {key: [pdf[key].iloc[0]]}
-        row.update({k: [v] for k, v in agg.result(acc).items()})
-        return pd.DataFrame(row)
-
     out_schema = T.StructType([T.StructField(key, key_type), *agg.schema.fields])
-    return parts.groupBy(key).applyInPandas(final, out_schema)
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict = {}
+        for pdf in batches:
+            for k, blob in zip(pdf[key], pdf["_acc"]):
+                acc = pickle.loads(blob)
+                accs[k] = agg.merge(accs[k], acc) if k in accs else agg.merge(agg.create(), acc)
+        yield _frame([{key: k, **agg.result(a)} for k, a in accs.items()], out_schema)
+
+    # partials are few per key (one per input task); one Python call per partition merges them
+    return parts.repartition(key).mapInPandas(final, out_schema)
 
 
 class KeyedProcessor:

@@ -12,10 +12,10 @@ chunk, so de-duplication costs no extra shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,57 +87,74 @@ def running_histogram(r: DataFrame) -> DataFrame:
     return out.select("seq", "id", "vc", F.col("n").cast("long"))
 
 
-def _top_fold(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        top: list[int] = []
-        out = []
-        for v in pdf["vc"].to_numpy():
-            v = int(v)
-            if len(top) < k or v > top[-1]:
-                i = len(top)
-                while i > 0 and top[i - 1] < v:
-                    i -= 1
-                top.insert(i, v)
-                del top[k:]
-            out.append(list(top))
-        return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(),
-                             CHUNK: pdf[CHUNK].to_numpy(), "_local": out})
-    return fold
-
+def chunk_tops(r: DataFrame, k: int) -> DataFrame:
+    """Per ``(id, chunk)``: its ``k`` highest levels, descending, duplicates kept (JVM only).
 
-def _merge_tops(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
-        carry: list[int] = []
-        carries = []
-        for local in pdf["_last"]:
-            carries.append(list(carry))
-            carry = sorted(carry + [int(x) for x in local], reverse=True)[:k]
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), CHUNK: pdf[CHUNK].to_numpy(), "_carry": carries})
+    Levels are counted per chunk first (partial aggregation), the ``k``
+    highest distinct levels kept, and expanded by their multiplicity.
+    """
+    counts = r.groupBy("id", CHUNK, "vc").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("id", CHUNK).orderBy(F.col("vc").desc())
+    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    listed = top.groupBy("id", CHUNK).agg(F.sort_array(F.collect_list(F.struct("vc", "_c")), asc=False).alias("_l"))
+    expanded = F.flatten(F.transform("_l", lambda x: F.array_repeat(x["vc"], F.least(x["_c"], F.lit(k)).cast("int"))))
+    return listed.select("id", CHUNK, F.slice(expanded, 1, k).alias("_top"))
+
+
+def _merge_tops(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Exclusive prefix merge of chunk top-k lists, per id in chunk order (rows arrive sorted)."""
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, carry = object(), []
+        for pdf in batches:
+            carries = []
+            for id_, top in zip(pdf["id"], pdf["_top"]):
+                if id_ != cur:
+                    cur, carry = id_, []
+                carries.append(list(carry))
+                carry = sorted(carry + [int(x) for x in top], reverse=True)[:k]
+            yield pd.DataFrame({"id": pdf["id"].to_numpy(), CHUNK: pdf[CHUNK].to_numpy(), "_carry": carries})
     return merge
 
 
+def _fold_tops(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Running top-k over rows sorted by (id, chunk, seq), starting each chunk from its carry."""
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, top = None, []
+        for pdf in batches:
+            out = []
+            for id_, chunk, v, carry in zip(pdf["id"], pdf[CHUNK], pdf["vc"], pdf["_carry"]):
+                if (id_, chunk) != cur:
+                    cur, top = (id_, chunk), [int(x) for x in carry] if carry is not None else []
+                v = int(v)
+                if len(top) < k or v > top[-1]:
+                    i = len(top)
+                    while i > 0 and top[i - 1] < v:
+                        i -= 1
+                    top.insert(i, v)
+                    del top[k:]
+                out.append(list(top))
+            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(), "top": out})
+    return fold
+
+
 def running_top_values(r: DataFrame, k: int = 3) -> DataFrame:
     """``top`` = the ``k`` highest levels of the key so far, descending, duplicates kept.
 
-    A running top-k is not an associative window aggregate Spark offers, so each
-    ``(key, chunk)`` is folded in one Arrow batch (O(rows * k)), and the
-    per-chunk results are merged across chunks of a key with a second fold over
-    the small per-chunk table; the merge of a carry and a local top-k is a JVM
-    expression.
+    A running top-k is not a window aggregate Spark offers. Chunk summaries
+    (the top-k of each ``(key, chunk)``) are JVM aggregates; the carry of each
+    chunk is a fold over the small summary table; then each chunk is folded in
+    ``seq`` order from its carry, streaming Arrow batches of rows sorted by
+    (key, chunk, seq), one Python call per partition, O(rows * k).
     """
-    local_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                                 T.StructField(CHUNK, T.LongType()),
-                                 T.StructField("_local", T.ArrayType(T.IntegerType()))])
-    local = r.select("seq", "id", CHUNK, "vc").groupBy("id", CHUNK).applyInPandas(_top_fold(k), local_schema)
-    last = local.groupBy("id", CHUNK).agg(F.max_by("_local", "seq").alias("_last"))
     carry_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(CHUNK, T.LongType()),
                                  T.StructField("_carry", T.ArrayType(T.IntegerType()))])
-    carry = last.groupBy("id").applyInPandas(_merge_tops(k), carry_schema)
-    merged = F.slice(F.sort_array(F.concat(F.col("_local"), F.coalesce(F.col("_carry"), F.array().cast("array<int>"))),
-                                  asc=False), 1, k)
-    return local.join(carry, ["id", CHUNK], "left").select("seq", "id", merged.alias("top"))
+    tops = chunk_tops(r, k)
+    carry = tops.repartition("id").sortWithinPartitions("id", CHUNK).mapInPandas(_merge_tops(k), carry_schema)
+    rows = r.select("seq", "id", CHUNK, "vc").join(carry, ["id", CHUNK], "left")
+    out_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                               T.StructField("top", T.ArrayType(T.IntegerType()))])
+    ordered = rows.repartition("id", CHUNK).sortWithinPartitions("id", CHUNK, "seq")
+    return ordered.mapInPandas(_fold_tops(k), out_schema)
 
 
 def trigger_emissions(r: DataFrame, trigger: Column) -> DataFrame:

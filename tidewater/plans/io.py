@@ -27,8 +27,9 @@ def sink_bucketed_files(spark: SparkSession, base_dir: str, out: str | None = No
     configure(spark)
     out = out or job_dir(spark, "sink_bucketed_files")
     r = arrivals(read_table(spark, base_dir, "readings"), "id", "ts", "vc", "pt")
-    lines = r.select(fsink.reading_line().alias("line"), fsink.hour_bucket("pt").alias("bucket"))
-    fsink.write_partitioned_text(lines, out, "bucket")
+    lines = r.select("seq", fsink.reading_line().alias("line"), fsink.hour_bucket("pt").alias("bucket"))
+    # contiguous (hour, seq) ranges per task: each task writes one or two hour folders
+    fsink.write_partitioned_text(lines.repartitionByRange("bucket", "seq"), out, "bucket")
     return fsink.read_partitioned_text(spark, out, "bucket")
 
 
@@ -37,8 +38,8 @@ def sink_labelled_text(spark: SparkSession, base_dir: str, out: str | None = Non
     configure(spark)
     out = out or job_dir(spark, "sink_labelled_text")
     r = route_by_id(arrivals(read_table(spark, base_dir, "readings"), "id", "ts", "vc"), name="label")
-    lines = r.select(fsink.labelled(F.col("label"), fsink.printable_reading()).alias("line"), "label")
-    fsink.write_partitioned_text(lines, out, "label")
+    lines = r.select("seq", fsink.labelled(F.col("label"), fsink.printable_reading()).alias("line"), "label")
+    fsink.write_partitioned_text(lines.repartitionByRange("label", "seq"), out, "label")
     return fsink.read_partitioned_text(spark, out, "label")
 
 
@@ -113,7 +114,7 @@ def feed_to_hourly_files(spark: SparkSession, base_dir: str, run: str | None = N
     out = job_dir(spark, "feed_to_hourly_files", run)
     parsed = parse_feed_records(ksrc.replay(spark, base_dir, glob="feed_messages.parquet"))
     lines = parsed.where(F.col("error").isNull()).select(
-        fsink.reading_line().alias("value"), fsink.hour_bucket("pt").alias("bucket"))
+        fsink.reading_line().alias("value"), fsink.hour_bucket("pt").alias("bucket")).repartition("bucket")
     runner.run_to_files(lines, f"{out}/hours", f"{out}/checkpoint", fmt="text", partition_by=["bucket"])
     return fsink.read_partitioned_text(spark, f"{out}/hours", "bucket")
 
