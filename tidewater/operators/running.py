@@ -27,6 +27,10 @@ def keyed_input(readings: DataFrame, keys: Sequence[str] = ("id",), cols: Sequen
                 drop_null_level: bool = True) -> DataFrame:
     """Distinct arrivals with a chunk column, hash-partitioned by ``(keys, chunk)``."""
     r = readings.where(F.col("vc").isNotNull()) if drop_null_level else readings
+    # keys and seq are never null; saying so keeps both branches of the scan identical, so they share
+    # one exchange instead of shuffling the input twice
+    for c in (*keys, "seq"):
+        r = r.where(F.col(c).isNotNull())
     r = with_chunk(r.select(*cols), "seq", width, rows_per_chunk)
     return r.repartition(*keys, CHUNK).dropDuplicates([*keys, CHUNK, "seq"])
 
