@@ -115,3 +115,19 @@ def test_split_words_edge_cases(spark):
     df = spark.createDataFrame(pd.DataFrame({"line": ["a  b  ", "", " ", "\tx ", "  a"]}))
     got = [r.t for r in df.select(split_words("line").alias("t")).collect()]
     assert got == [["a", "", "b"], [""], [], ["\tx"], ["", "", "a"]]
+
+
+def test_arrival_delay_profile_against_exact_quantiles(spark, sf_small):
+    from tidewater.plans import lateness
+
+    got = {r.gateway: r for r in lateness.arrival_delay_profile(spark, sf_small).collect()}
+    pdf = pd.read_parquet(os.path.join(sf_small, "readings.parquet"))
+    pdf = pdf[pdf["vc"].notna()].drop_duplicates("seq")
+    pdf["delay"] = (pdf["pt"] - pd.Timestamp(0, tz="UTC")).dt.total_seconds() - pdf["ts"]
+    for gw, part in pdf.groupby("gateway", dropna=False):
+        row = got[None if isinstance(gw, float) else gw]
+        assert row.n == len(part)
+        assert abs(row.late_share - (part["delay"] > 3).mean()) < 1e-9
+        assert row.p50_delay_s <= row.p95_delay_s <= row.p99_delay_s <= row.max_delay_s
+        ranks = (part["delay"] <= row.p50_delay_s).mean()
+        assert abs(ranks - 0.5) <= 0.01 + 1 / len(part)

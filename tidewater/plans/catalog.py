@@ -83,4 +83,6 @@ JOBS = {
     "feed_to_hourly_files": io.feed_to_hourly_files,
     "jump_alerts_to_kafka": io.jump_alerts_to_kafka,
     "window_top_n_stream": io.window_top_n_stream,
+    "parity_late_rows": lateness.parity_late_rows,
+    "arrival_delay_profile": lateness.arrival_delay_profile,
 }

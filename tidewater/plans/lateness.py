@@ -158,3 +158,23 @@ def parity_late_rows(spark: SparkSession, base_dir: str, size: int = 10, latenes
     end = wmk.window_end_ms(F.col("et_ms"), size * 1000)
     st = wmk.status(F.col("seen_ms"), end, lateness * 1000)
     return p.where(st == wmk.TOO_LATE).select("seq", "channel", "n", (F.col("n") % 2).cast("int").alias("parity"))
+
+
+def arrival_delay_profile(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per gateway, how late readings arrive: the spread of ``pt - event time`` in seconds.
+
+    Reports readings, the share arriving out of event-time order by more than
+    3 s (the default watermark delay) and approximate delay percentiles (p50,
+    p95, p99, max), to choose watermark delays and allowed lateness per feed.
+    Readings without a gateway form the null group. Percentiles are
+    approximate (``percentile_approx`` sketches merged across tasks).
+    """
+    configure(spark)
+    r = keyed_readings(read_table(spark, base_dir, "readings"), "pt", "gateway")
+    delay = (F.unix_micros("pt") / 1_000_000.0) - F.col("ts")
+    q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
+    g = r.groupBy("gateway").agg(F.count(F.lit(1)).alias("n"),
+                                  F.avg((delay > 3).cast("double")).alias("late_share"),
+                                  q.alias("_q"), F.max(delay).alias("max_delay_s"))
+    return g.select("gateway", "n", "late_share", F.col("_q")[0].alias("p50_delay_s"),
+                    F.col("_q")[1].alias("p95_delay_s"), F.col("_q")[2].alias("p99_delay_s"), "max_delay_s")
