@@ -84,13 +84,13 @@ def test_feed_to_hourly_files_writes_valid_lines_by_hour(spark, sf_small):
 
 def test_rolling_parts_obey_size_limit(spark, sf_small, scratch):
     out = os.path.join(scratch, "rolling")
-    report = io.sink_rolling_files(spark, sf_small, out=out, limit_bytes=1024, prefix="hututu", suffix=".log")
+    report = io.sink_rolling_files(spark, sf_small, out=out, limit_bytes=1024, prefix="levels", suffix=".log")
     parts = report.collect()
     arrivals = pq.read_table(os.path.join(sf_small, "readings.parquet"), columns=["seq"]).column(0).to_pylist()
     assert sum(p.lines for p in parts) == len(set(arrivals))
     by_writer = collections.defaultdict(list)
     for p in parts:
-        assert p.file.startswith("hututu") and p.file.endswith(".log")
+        assert p.file.startswith("levels") and p.file.endswith(".log")
         data = open(os.path.join(out, "parts", p.file), "rb").read()
         lines = data.split(b"\n")[:-1]
         assert len(data) == p.bytes and len(lines) == p.lines
