@@ -150,3 +150,30 @@ def test_stream_jobs_resume_without_repeats(spark, sf_small, job):
     first = getattr(io, job)(spark, sf_small, run="resume-check-" + job)
     again = getattr(io, job)(spark, sf_small, run="resume-check-" + job)
     assert first.count() == again.count() == len(feed_rows(sf_small))
+
+
+def test_generated_numbers_roll_into_known_parts(spark, scratch):
+    from tidewater.sinks.files import write_rolling
+    from tidewater.sources.generator import numbers
+
+    out = os.path.join(scratch, "rolled-numbers")
+    gen = numbers(spark, 198, partitions=1)
+    parts = sorted(write_rolling(gen, out, limit_bytes=1024, prefix="part", suffix=".log",
+                                 line_col="value").collect(), key=lambda p: p.first_seq)
+    assert [(p.lines, p.bytes) for p in parts] == [(104, 1034), (94, 1034)]
+    first = open(os.path.join(out, parts[0].file)).read().splitlines()
+    assert first[0] == "Number:0" and first[-1] == "Number:103"
+
+
+def test_number_stream_delivers_rows(spark, scratch):
+    from tidewater.sources.generator import number_stream
+
+    out = os.path.join(scratch, "rate-out")
+    q = number_stream(spark, rows_per_second=50).writeStream.format("parquet").option("path", out) \
+        .option("checkpointLocation", out + "-ckpt").trigger(processingTime="1 second").start()
+    try:
+        q.awaitTermination(6)
+    finally:
+        q.stop()
+    values = [r.value for r in spark.read.parquet(out).collect()]
+    assert values and all(v.startswith("Number:") for v in values)
