@@ -89,3 +89,22 @@ def test_watermarked_windows_close_with_a_late_sentinel(spark, sf_small, scratch
     got = spark.read.parquet(out).where(F.col("id") != "sentinel")
     want = windows.window_tumbling_event(spark, sf_small)
     assert canon(spark_rows(got.select(*want.columns))) == canon(spark_rows(want))
+
+
+def test_streaming_event_timers_fire_every_deadline_once(spark, sf_small, scratch):
+    from tidewater.streaming.timers import event_time_timers
+
+    # a made-up far-future reading, landed last, moves the watermark past every real deadline
+    sentinel = spark.createDataFrame([(1 << 62, "sentinel", 4_000_000_000, 0, None)],
+                                     "seq long, id string, ts long, vc int, pt timestamp")
+    folder = os.path.join(scratch, f"landed-t-{uuid.uuid4().hex}")
+    schema = land_in_stages(spark, sf_small, folder, extra=sentinel)
+    stream = spark.readStream.schema(schema).parquet(folder)
+    out = os.path.join(scratch, f"timers-{uuid.uuid4().hex}")
+    runner.run_to_files(event_time_timers(stream), out, out + "-ckpt")
+    got = spark.read.parquet(out).where(F.col("id") != "sentinel")
+    assert got.count() == got.select("id", "deadline").distinct().count()
+    assert (got.where(F.col("fired_at") < F.col("deadline")).count()) == 0
+    want = (read_table(spark, sf_small, "readings").where(F.col("vc").isNotNull())
+            .select("id", F.timestamp_seconds(F.col("ts") + 5).alias("deadline")).distinct())
+    assert canon(spark_rows(got.select("id", "deadline"))) == canon(spark_rows(want))

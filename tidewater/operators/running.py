@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, Agg, keyed_scan, with_chunk
+from tidewater.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, Agg, chunk_width, keyed_scan, with_chunk
 
 
 def keyed_input(readings: DataFrame, keys: Sequence[str] = ("id",), cols: Sequence[str] = ("seq", "id", "ts", "vc"),
                 width: int | None = None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 drop_null_level: bool = True) -> DataFrame:
     """Distinct arrivals with a chunk column, hash-partitioned by ``(keys, chunk)``."""
+    if width is None:
+        # sized on the one raw column: repeats and null levels barely change the count
+        width = chunk_width(readings.select("seq"), "seq", rows_per_chunk)
     r = readings.where(F.col("vc").isNotNull()) if drop_null_level else readings
     # keys and seq are never null; saying so keeps both branches of the scan identical, so they share
     # one exchange instead of shuffling the input twice
