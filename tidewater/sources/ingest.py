@@ -14,7 +14,7 @@ Fields after the third are ignored; the id is kept exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields, strict_int, strict_long, utf8_lenient, utf8_or_null
@@ -24,30 +24,35 @@ class InvalidInput(ValueError):
     """Raised in fail-fast mode when a line does not parse."""
 
 
-def reading_columns(text: Column) -> tuple[Column, Column, Column, Column]:
-    """(id, ts, vc, error) parsed from one reading line."""
-    f = split_fields(text)
-    n = F.size(f)
-    id_raw = F.get(f, 0)
-    ts_raw = strict_long(F.get(f, 1))
-    vc_raw = strict_int(F.get(f, 2))
-    error = (F.when(text.isNull() | (n < 3), F.lit("fields"))
-             .when(ts_raw.isNull(), F.lit("ts"))
-             .when(vc_raw.isNull(), F.lit("vc")))
-    ok = error.isNull()
-    return (F.when(ok, id_raw), F.when(ok, ts_raw), F.when(ok, vc_raw), error)
+def parse_readings(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """``keep + (id, ts, vc, error)`` parsed from the reading line in ``text_col``.
+
+    Built in stages (split once, convert once, then judge) so every
+    intermediate is a column computed once per row rather than an expression
+    repeated in each branch of the checks.
+    """
+    keep = list(keep)
+    split = df.select(*keep, F.col(text_col).isNull().alias("_null"), split_fields(F.col(text_col)).alias("_f"))
+    typed = split.select(*keep, "_null", F.size("_f").alias("_n"), F.get("_f", 0).alias("_id"),
+                         strict_long(F.get("_f", 1)).alias("_ts"), strict_int(F.get("_f", 2)).alias("_vc"))
+    error = (F.when(F.col("_null") | (F.col("_n") < 3), F.lit("fields"))
+             .when(F.col("_ts").isNull(), F.lit("ts"))
+             .when(F.col("_vc").isNull(), F.lit("vc")))
+    judged = typed.select(*keep, "_id", "_ts", "_vc", error.alias("error"))
+    ok = F.col("error").isNull()
+    return judged.select(*keep, F.when(ok, F.col("_id")).alias("id"), F.when(ok, F.col("_ts")).alias("ts"),
+                         F.when(ok, F.col("_vc")).alias("vc"), "error")
 
 
 def parse_reading_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "pt", "gateway")) -> DataFrame:
     """Reading lines to ``keep + (id, ts, vc, error)``; invalid rows have null id, ts, vc."""
-    id_, ts, vc, err = reading_columns(F.col(line_col))
-    return df.select(*keep, id_.alias("id"), ts.alias("ts"), vc.alias("vc"), err.alias("error"))
+    return parse_readings(df, line_col, keep)
 
 
 def parse_number_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "pt", "channel")) -> DataFrame:
     """Counter lines to ``keep + (n, error)``; ``n`` is the 32-bit integer or null."""
-    n = strict_int(F.col(line_col))
-    return df.select(*keep, n.alias("n"), F.when(n.isNull(), F.lit("number")).alias("error"))
+    n = df.select(*keep, strict_int(F.col(line_col)).alias("n"))
+    return n.select(*keep, "n", F.when(F.col("n").isNull(), F.lit("number")).alias("error"))
 
 
 def parse_feed_records(df: DataFrame) -> DataFrame:
@@ -56,13 +61,15 @@ def parse_feed_records(df: DataFrame) -> DataFrame:
     The key is ignored. A null or non-UTF-8 value gives error ``value``;
     otherwise the text parses as a reading line. ``pt`` is the record time.
     """
-    text = utf8_or_null(F.col("value"))
-    id_, ts, vc, err = reading_columns(text)
-    error = F.when(text.isNull(), F.lit("value")).otherwise(err)
-    ok = error.isNull()
-    return df.select("topic", "partition", "offset", F.col("timestamp").alias("pt"),
-                     F.when(ok, id_).alias("id"), F.when(ok, ts).alias("ts"), F.when(ok, vc).alias("vc"),
-                     error.alias("error"))
+    keep = ["topic", "partition", "offset", "pt", "_bad"]
+    decoded = df.select("topic", "partition", "offset", F.col("timestamp").alias("pt"),
+                        utf8_or_null(F.col("value")).alias("_text"))
+    decoded = decoded.withColumn("_bad", F.col("_text").isNull())
+    parsed = parse_readings(decoded, "_text", keep)
+    bad = F.col("_bad")
+    return parsed.select("topic", "partition", "offset", "pt",
+                         *[F.when(~bad, F.col(c)).alias(c) for c in ("id", "ts", "vc")],
+                         F.when(bad, F.lit("value")).otherwise(F.col("error")).alias("error"))
 
 
 def feed_values_as_text(df: DataFrame) -> DataFrame:
