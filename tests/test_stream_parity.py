@@ -108,3 +108,35 @@ def test_streaming_event_timers_fire_every_deadline_once(spark, sf_small, scratc
     want = (read_table(spark, sf_small, "readings").where(F.col("vc").isNotNull())
             .select("id", F.timestamp_seconds(F.col("ts") + 5).alias("deadline")).distinct())
     assert canon(spark_rows(got.select("id", "deadline"))) == canon(spark_rows(want))
+
+
+def _sentinel(spark):
+    # a made-up reading arriving far in the future, landed last, closes every real deadline and session
+    return spark.createDataFrame([(1 << 62, "sentinel", 4_000_000_000, 0, __import__("datetime").datetime(2100, 1, 1))],
+                                 "seq long, id string, ts long, vc int, pt timestamp")
+
+
+def test_streaming_inactivity_alerts_equal_batch(spark, sf_small, scratch):
+    from tidewater.streaming.timers import inactivity_alerts
+
+    folder = os.path.join(scratch, f"landed-i-{uuid.uuid4().hex}")
+    schema = land_in_stages(spark, sf_small, folder, extra=_sentinel(spark))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    out = os.path.join(scratch, f"silence-{uuid.uuid4().hex}")
+    runner.run_to_files(inactivity_alerts(stream, 5), out, out + "-ckpt")
+    got = spark.read.parquet(out).where(F.col("id") != "sentinel")
+    want = running.timer_inactivity(spark, sf_small)
+    assert canon(spark_rows(got.select(*want.columns))) == canon(spark_rows(want))
+
+
+def test_streaming_arrival_sessions_equal_batch(spark, sf_small, scratch):
+    folder = os.path.join(scratch, f"landed-s-{uuid.uuid4().hex}")
+    schema = land_in_stages(spark, sf_small, folder, extra=_sentinel(spark))
+    stream = (spark.readStream.schema(schema).parquet(folder).where(F.col("vc").isNotNull())
+              .dropDuplicates(["seq", "pt"]))
+    out = os.path.join(scratch, f"sessions-{uuid.uuid4().hex}")
+    agg = [F.sum(F.col("vc").cast("long")).alias("vc_sum")]
+    runner.run_to_files(swindows.arrival_sessions(stream, 5, aggs=agg), out, out + "-ckpt")
+    got = spark.read.parquet(out).where(F.col("id") != "sentinel")
+    want = windows.window_session(spark, sf_small)
+    assert canon(spark_rows(got.select(*want.columns))) == canon(spark_rows(want))

@@ -54,3 +54,49 @@ def event_time_timers(stream: DataFrame, after_seconds: int = 5, delay_seconds:
                                                    GroupStateTimeout.EventTimeTimeout)
     return fired.select("id", F.timestamp_millis("deadline_ms").alias("deadline"),
                         F.timestamp_millis("fired_at_ms").alias("fired_at"))
+
+
+SILENT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                       T.StructField("deadline_us", T.LongType())])
+LAST = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("last_pt_us", T.LongType())])
+
+
+def _silence(timeout_us: int):
+    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last_seq, last_pt = state.get if state.exists else (None, None)
+        out = []
+        if state.hasTimedOut:
+            out.append((last_seq, key[0], last_pt + timeout_us))
+            state.remove()
+        else:
+            frames = [p for p in pdfs if len(p)]
+            rows = pd.concat(frames, ignore_index=True).drop_duplicates("seq").sort_values("seq") if frames else None
+            if rows is not None and last_seq is not None:
+                rows = rows[rows["seq"] > last_seq]
+            if rows is not None and len(rows):
+                for seq, pt in zip(rows["seq"].astype("int64"), rows["pt_us"].astype("int64")):
+                    if last_seq is not None and pt >= last_pt + timeout_us:
+                        out.append((last_seq, key[0], last_pt + timeout_us))
+                    last_seq, last_pt = int(seq), int(pt)
+                state.update((last_seq, last_pt))
+                state.setTimeoutTimestamp(-(-(last_pt + timeout_us) // 1000))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "id", "deadline_us"])
+    return run
+
+
+def inactivity_alerts(stream: DataFrame, timeout_seconds: int = 5, delay_seconds: int = 0) -> DataFrame:
+    """Per sensor, readings followed by ``timeout_seconds`` of arrival-time silence: seq, id, deadline.
+
+    Each reading replaces its sensor's deadline ``pt + timeout``. A later
+    reading at or after the deadline raises the alert for the one before; a
+    sensor that stays silent is alerted when the arrival-time watermark
+    passes its deadline.
+    """
+    s = (stream.where(F.col("vc").isNotNull())
+         .withWatermark("pt", f"{delay_seconds} seconds")
+         .withColumn("pt_us", F.unix_micros("pt"))
+         .select("seq", "id", "pt", "pt_us"))
+    alerts = s.groupBy("id").applyInPandasWithState(_silence(timeout_seconds * 1_000_000), SILENT, LAST, "append",
+                                                    GroupStateTimeout.EventTimeTimeout)
+    return alerts.select("seq", "id", F.timestamp_micros("deadline_us").alias("deadline"))
