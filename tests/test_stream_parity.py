@@ -140,3 +140,15 @@ def test_streaming_arrival_sessions_equal_batch(spark, sf_small, scratch):
     got = spark.read.parquet(out).where(F.col("id") != "sentinel")
     want = windows.window_session(spark, sf_small)
     assert canon(spark_rows(got.select(*want.columns))) == canon(spark_rows(want))
+
+
+def test_streaming_top_n_over_micro_batches_equals_sql(spark, sf_small, scratch, landed):
+    from tests.oracle import assert_matches
+    from tidewater.plans import sql as reference_sql
+    from tidewater.streaming import topn as stream_topn
+
+    folder, schema = landed
+    out = os.path.join(scratch, f"topn-{uuid.uuid4().hex}")
+    got = stream_topn.run(spark, stream_of(spark, folder, schema), out)
+    assert len(os.listdir(os.path.join(out, "state", "progress"))) >= STAGES
+    assert_matches(got, sf_small, reference_sql.load("window_top_n_stream"))

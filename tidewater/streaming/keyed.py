@@ -1,79 +1,23 @@
-"""Streaming keyed state: per-sensor folds in arrival order across micro-batches.
+"""Streaming keyed state used by the restartable jobs: running sums and jump alerts.
 
-Each micro-batch hands a sensor's rows to one call of the fold together with
-its state from earlier batches (``applyInPandasWithState``, checkpointed with
-the query). The fold sorts the rows by ``seq`` and skips any ``seq`` at or below
-the last one it has seen, so a repeated arrival never counts twice and no
-de-duplication state is needed. Sources must deliver each sensor's rows in
-rising ``seq`` across micro-batches (files landed in arrival order, or a
-topic partitioned by sensor).
+Both are per-sensor folds (:mod:`tidewater.streaming.folds`) run under
+``applyInPandasWithState``; sources must deliver each sensor's rows in rising
+``seq`` across micro-batches (files landed in arrival order, or a topic
+partitioned by sensor). Repeated arrivals are skipped by ``seq``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-def _rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame(columns=["seq", "id", "vc"])
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    rows = rows[rows["vc"].notna()]
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    return rows
-
-
-SUM_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                        T.StructField("vc_sum", T.LongType())])
-SUM_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("total", T.LongType())])
 
-
-def _running_sum(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_seq, total = state.get if state.exists else (None, 0)
-    rows = _rows(pdfs, last_seq)
-    if len(rows):
-        sums = total + rows["vc"].astype("int64").cumsum()
-        state.update((int(rows["seq"].iloc[-1]), int(sums.iloc[-1])))
-        yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "id": key[0],
-                            "vc_sum": sums.astype("int64").to_numpy()})
+from tidewater.streaming import folds
 
 
 def running_sums(stream: DataFrame) -> DataFrame:
     """Per sensor, at each reading, the 64-bit sum of levels so far: seq, id, vc_sum."""
-    return (stream.select("seq", "id", "vc").groupBy("id")
-            .applyInPandasWithState(_running_sum, SUM_OUT, SUM_STATE, "append", GroupStateTimeout.NoTimeout))
-
-
-JUMP_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                         T.StructField("vc", T.IntegerType()), T.StructField("previous", T.IntegerType())])
-JUMP_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("previous", T.IntegerType())])
-
-
-def _jump_fold(limit: int):
-    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_seq, previous = state.get if state.exists else (None, 0)
-        rows = _rows(pdfs, last_seq)
-        if not len(rows):
-            return
-        vc = rows["vc"].astype("int64").to_numpy()
-        prev = pd.Series(vc).shift(1).fillna(previous).astype("int64").to_numpy()
-        alert = abs(vc - prev) > limit
-        state.update((int(rows["seq"].iloc[-1]), int(vc[-1])))
-        if alert.any():
-            yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy()[alert], "id": key[0],
-                                "vc": vc[alert].astype("int32"), "previous": prev[alert].astype("int32")})
-    return fold
+    return folds.run_fold(stream, folds.totals()).select("seq", "id", "vc_sum")
 
 
 def jump_alerts(stream: DataFrame, limit: int = 10) -> DataFrame:
     """Per sensor, readings whose level moves more than ``limit`` from the previous one (0 at first)."""
-    return (stream.select("seq", "id", "vc").groupBy("id")
-            .applyInPandasWithState(_jump_fold(limit), JUMP_OUT, JUMP_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    return folds.run_fold(stream, folds.jump_alerts(limit))
