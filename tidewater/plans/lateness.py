@@ -6,7 +6,7 @@ event time is ``ts`` seconds. The watermark is global over all sensors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import watermarks as wmk
@@ -99,12 +99,14 @@ def timer_event_time(spark: SparkSession, base_dir: str, after: int = 5, delay:
     regs = r.select("seq", "id", deadline_ms.alias("deadline_ms"), need.alias("need"))
     first = wmk.first_reaching(r, regs.select("need"))
     regs = regs.join(first, "need", "left")
-    g = regs.groupBy("id", "deadline_ms").agg(F.min("seq").alias("_s1"), F.min("first_seq").alias("_r0"))
-    g = g.where(F.col("_r0").isNotNull()).withColumn("_f1", F.greatest("_s1", "_r0"))
-    firsts = g.select("id", "deadline_ms", F.col("_f1").alias("fire_seq"))
-    again = (regs.join(g.select("id", "deadline_ms", "_f1"), ["id", "deadline_ms"])
-             .where(F.col("seq") > F.col("_f1")).select("id", "deadline_ms", F.col("seq").alias("fire_seq")))
-    return firsts.unionByName(again).select("id", F.timestamp_millis("deadline_ms").alias("deadline"), "fire_seq")
+    # per (sensor, deadline): the first registration's timer fires at max(its seq, first arrival reaching
+    # the deadline); a registration after that firing starts a new timer that fires at once
+    w = Window.partitionBy("id", "deadline_ms")
+    regs = regs.withColumn("_s1", F.min("seq").over(w)).withColumn("_f1", F.greatest("_s1", "first_seq"))
+    fires = regs.where(F.col("first_seq").isNotNull()
+                       & ((F.col("seq") == F.col("_s1")) | (F.col("seq") > F.col("_f1"))))
+    fire_seq = F.when(F.col("seq") == F.col("_s1"), F.col("_f1")).otherwise(F.col("seq"))
+    return fires.select("id", F.timestamp_millis("deadline_ms").alias("deadline"), fire_seq.alias("fire_seq"))
 
 
 def _channel_progress(spark, base_dir, idle, width=None, channels=None):
