@@ -152,3 +152,36 @@ def test_streaming_top_n_over_micro_batches_equals_sql(spark, sf_small, scratch,
     got = stream_topn.run(spark, stream_of(spark, folder, schema), out)
     assert len(os.listdir(os.path.join(out, "state", "progress"))) >= STAGES
     assert_matches(got, sf_small, reference_sql.load("window_top_n_stream"))
+
+
+def _land_table(spark, base, name, folder, parts=3):
+    df = read_table(spark, base, name)
+    for i in range(parts):
+        df.where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == i).coalesce(1).write.mode("append").parquet(folder)
+    return df.schema
+
+
+def test_streaming_command_ack_join_equals_batch(spark, sf_small, scratch):
+    from tidewater.plans import basic
+    from tidewater.streaming.joins import commands_with_acks
+
+    cf, af = (os.path.join(scratch, f"{n}-{uuid.uuid4().hex}") for n in ("cmds", "acks"))
+    cs, as_ = _land_table(spark, sf_small, "valve_commands", cf), _land_table(spark, sf_small, "valve_acks", af)
+    cmds = spark.readStream.schema(cs).option("maxFilesPerTrigger", 1).parquet(cf)
+    acks = spark.readStream.schema(as_).option("maxFilesPerTrigger", 1).parquet(af)
+    out = os.path.join(scratch, f"join-{uuid.uuid4().hex}")
+    runner.run_to_files(commands_with_acks(cmds, acks), out, out + "-ckpt")
+    want = basic.join_streams_inner(spark, sf_small)
+    got = spark.read.parquet(out).select(*want.columns)
+    assert canon(spark_rows(got)) == canon(spark_rows(want))
+
+
+def test_bounded_command_ack_join_keeps_pairs_within_the_bound(spark, sf_small, scratch):
+    from tidewater.streaming.joins import commands_with_acks
+
+    cmds = read_table(spark, sf_small, "valve_commands")
+    acks = read_table(spark, sf_small, "valve_acks")
+    got = commands_with_acks(cmds, acks, within_seconds=30)
+    assert got.where((F.col("ack_ts") < F.col("ts")) | (F.col("ack_ts") >= F.col("ts") + 30)).count() == 0
+    pairs = cmds.join(acks, "cmd_id").where((F.col("ack_ts") >= F.col("ts")) & (F.col("ack_ts") < F.col("ts") + 30))
+    assert got.count() == pairs.count()
