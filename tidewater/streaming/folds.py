@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Any, Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -37,6 +38,8 @@ class Fold:
     order: str = "seq"
     skip_null_level: bool = True
     extra: dict = field(default_factory=dict)
+    # optional vectorised form: (state, rows sorted by order) -> (state, output frame)
+    step_batch: Callable[[Any, pd.DataFrame], tuple[Any, pd.DataFrame]] | None = None
 
 
 def _apply(fold: Fold):
@@ -58,6 +61,12 @@ def _apply(fold: Fold):
             rows = rows[rows[fold.order] > last_seq]
         if not len(rows):
             return
+        if fold.step_batch is not None:
+            s, frame = fold.step_batch(s, rows)
+            state.update((int(rows[fold.order].iloc[-1]), pickle.dumps(s)))
+            if len(frame):
+                yield frame[names]
+            return
         out: list[dict] = []
         for row in rows.to_dict("records"):
             s, emitted = fold.step(s, row)
@@ -119,8 +128,18 @@ def totals() -> Fold:
         return (n, total), [{"seq": r["seq"], "id": r["id"], "ts": r["ts"], "vc_sum": total, "n": n,
                              "vc_avg": total / n}]
 
+    def batch(s, rows):
+        vc = rows["vc"].astype("int64").to_numpy()
+        sums = s[1] + np.cumsum(vc)
+        ns = s[0] + np.arange(1, len(vc) + 1, dtype=np.int64)
+        frame = pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "id": rows["id"].to_numpy(),
+                              "ts": rows["ts"].astype("int64").to_numpy(), "vc_sum": sums, "n": ns,
+                              "vc_avg": sums / ns})
+        return (int(ns[-1]), int(sums[-1])), frame
+
     return Fold(lambda: (0, 0), step,
-                _schema(("seq", L), ("id", S), ("ts", L), ("vc_sum", L), ("n", L), ("vc_avg", D)))
+                _schema(("seq", L), ("id", S), ("ts", L), ("vc_sum", L), ("n", L), ("vc_avg", D)),
+                step_batch=batch)
 
 
 def histogram() -> Fold:
@@ -155,9 +174,29 @@ def jump_alerts(limit: int = 10, ttl_seconds: float | None = None) -> Fold:
         out = [{"seq": r["seq"], "id": r["id"], "vc": vc, "previous": previous}] if abs(vc - previous) > limit else []
         return (vc, pt_us), out
 
+    def batch(s, rows):
+        vc = rows["vc"].astype("int64").to_numpy()
+        prev = np.empty_like(vc)
+        prev[0] = s[0] if s[0] is not None else 0
+        prev[1:] = vc[:-1]
+        known = np.ones(len(vc), dtype=bool)
+        known[0] = s[0] is not None
+        pt_us = None
+        if ttl_us is not None:
+            pt_us = rows["pt"].astype("int64").to_numpy() // 1000
+            last = np.empty_like(pt_us)
+            last[0] = s[1] if s[1] is not None else 0
+            last[1:] = pt_us[:-1]
+            known &= (pt_us - last) < ttl_us
+        prev = np.where(known, prev, 0)
+        alert = np.abs(vc - prev) > limit
+        frame = pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy()[alert], "id": rows["id"].to_numpy()[alert],
+                              "vc": vc[alert].astype("int32"), "previous": prev[alert].astype("int32")})
+        return (int(vc[-1]), int(pt_us[-1]) if pt_us is not None else None), frame
+
     cols = ("seq", "id", "ts", "vc", "pt") if ttl_seconds is not None else ("seq", "id", "ts", "vc")
     return Fold(lambda: (None, None), step, _schema(("seq", L), ("id", S), ("vc", I), ("previous", I)),
-                columns=cols)
+                columns=cols, step_batch=batch)
 
 
 def trigger(limit: int = 10) -> Fold:
