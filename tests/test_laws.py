@@ -131,3 +131,42 @@ def test_arrival_delay_profile_against_exact_quantiles(spark, sf_small):
         assert row.p50_delay_s <= row.p95_delay_s <= row.p99_delay_s <= row.max_delay_s
         ranks = (part["delay"] <= row.p50_delay_s).mean()
         assert abs(ranks - 0.5) <= 0.01 + 1 / len(part)
+
+
+def test_unregistered_sensors_against_plain_python(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    got = {r.id: (r.n, r.suggested_id) for r in basic.unregistered_sensors(spark, odd).collect()}
+    readings = pd.read_parquet(os.path.join(odd, "readings.parquet")).drop_duplicates("seq")
+    registered = set(pd.read_parquet(os.path.join(odd, "sensors.parquet"))["sensor_id"])
+    table = str.maketrans(basic.LOOKALIKE_FROM, basic.LOOKALIKE_TO)
+
+    def canonical(x):
+        return x.strip(" \t").lower().translate(table)
+
+    by_canon = {}
+    for s in sorted(registered):
+        by_canon.setdefault(canonical(s), s)
+    want = {}
+    for id_, n in readings.groupby("id").size().items():
+        if id_ not in registered:
+            want[id_] = (int(n), by_canon.get(canonical(id_)))
+    assert got == want
+    assert any(v[1] is not None for v in want.values())
+
+
+def test_streaming_user_aggregate_ends_at_batch_result(spark, sf_small, scratch):
+    from tidewater.streaming import folds, runner
+
+    folder = os.path.join(scratch, f"agg-{uuid.uuid4().hex}")
+    r = read_table(spark, sf_small, "readings")
+    lo, hi = r.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    for part in (r.where(F.col("seq") <= lo), r.where((F.col("seq") > lo) & (F.col("seq") <= hi)),
+                 r.where(F.col("seq") > hi)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(r.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    out = os.path.join(scratch, f"agg-out-{uuid.uuid4().hex}")
+    runner.run_to_files(folds.run_fold(stream, folds.aggregate(udfs.mean_aggregate())), out, out + "-ckpt")
+    final = spark.read.parquet(out)
+    last = final.groupBy("id").agg(F.max_by(F.struct("n", "vc_sum", "vc_avg"), "n").alias("r")) \
+        .select("id", "r.n", "r.vc_sum", "r.vc_avg")
+    assert canon(spark_rows(last)) == canon(spark_rows(udf_jobs.udaf_accumulator(spark, sf_small)))

@@ -21,7 +21,7 @@ EXPRESSION_ONLY = [
     "window_aggregate_bounds", "site_window_levels", "window_session", "window_session_dynamic",
     "watermark_trace", "watermark_monotonic", "watermark_bounded", "late_readings_audit", "late_side_output",
     "allowed_lateness", "timer_arrival_time", "timer_event_time", "watermark_idle_sources",
-    "parity_windows_late_data", "arrival_delay_profile",
+    "parity_windows_late_data", "arrival_delay_profile", "unregistered_sensors",
 ]
 
 

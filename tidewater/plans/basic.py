@@ -168,3 +168,33 @@ def unacked_commands(spark: SparkSession, base_dir: str, timeout: int = 5) -> Da
     acks = read_table(spark, base_dir, "valve_acks").select("cmd_id", "ack_ts")
     late = combine.without_match_within(cmds, acks, "cmd_id", "ts", "ack_ts", timeout)
     return late.select("cmd_id", "sensor_id", "ts", (F.col("ts") + F.lit(timeout)).alias("deadline"))
+
+
+# Cyrillic letters that look like Latin ones, mapped to the Latin letter they imitate (lower case).
+LOOKALIKE_FROM = "авекмнорстухі"
+LOOKALIKE_TO = "abekmhopctyxi"
+
+
+def canonical_id(col: str = "id"):
+    """An id with surrounding spaces and tabs removed, case folded and look-alike letters mapped."""
+    trimmed = F.regexp_replace(F.col(col), r"^[ \t]+|[ \t]+$", "")
+    return F.translate(F.lower(trimmed), LOOKALIKE_FROM, LOOKALIKE_TO)
+
+
+def unregistered_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensor ids in readings that the registry does not hold exactly, with the registered id they
+    most likely stand for (same id after trimming, case folding and look-alike mapping) or null.
+
+    Columns: id, n (distinct readings), first_pt, last_pt, suggested_id. Readings are aggregated per
+    id first (partial aggregation), so only one row per distinct id meets the registry.
+    """
+    configure(spark)
+    r = arrivals(read_table(spark, base_dir, "readings"), "id", "pt")
+    per_id = r.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("pt").alias("first_pt"),
+                                 F.max("pt").alias("last_pt"))
+    sensors = read_table(spark, base_dir, "sensors").select("sensor_id")
+    unknown = per_id.join(sensors, per_id["id"] == sensors["sensor_id"], "left_anti")
+    canon = sensors.select(canonical_id("sensor_id").alias("_canon"), "sensor_id") \
+        .groupBy("_canon").agg(F.min("sensor_id").alias("suggested_id"))
+    with_canon = unknown.withColumn("_canon", canonical_id("id"))
+    return with_canon.join(canon, "_canon", "left").select("id", "n", "first_pt", "last_pt", "suggested_id")

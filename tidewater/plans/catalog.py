@@ -85,4 +85,5 @@ JOBS = {
     "window_top_n_stream": io.window_top_n_stream,
     "parity_late_rows": lateness.parity_late_rows,
     "arrival_delay_profile": lateness.arrival_delay_profile,
+    "unregistered_sensors": basic.unregistered_sensors,
 }

@@ -243,3 +243,26 @@ def word_counts() -> Fold:
 
     return Fold(lambda: 0, step, _schema(("path", S), ("line_no", L), ("pos", I), ("word", S), ("n", L)),
                 columns=("seq", "path", "line_no", "pos", "word"), key="word", skip_null_level=False)
+
+
+def aggregate(agg, value: str = "vc") -> Fold:
+    """A user aggregate (:class:`tidewater.functions.udfs.Aggregate`) kept per key across micro-batches.
+
+    The accumulator is the key's state; each micro-batch adds the key's new
+    values and emits the key's current result (the last row per key is its
+    final result).
+    """
+    names = ["id", "last_seq", *agg.schema.fieldNames()]
+
+    def step(s, r):
+        s = agg.add(s, pd.Series([r[value]]))
+        return s, [{"id": r["id"], "last_seq": r["seq"], **agg.result(s)}]
+
+    def batch(s, rows):
+        s = agg.add(s, rows[value])
+        frame = pd.DataFrame([{"id": rows["id"].iloc[0], "last_seq": int(rows["seq"].iloc[-1]), **agg.result(s)}],
+                             columns=names)
+        return s, frame
+
+    out = T.StructType([T.StructField("id", S), T.StructField("last_seq", L), *agg.schema.fields])
+    return Fold(agg.create, step, out, step_batch=batch)
