@@ -185,3 +185,15 @@ def test_bounded_command_ack_join_keeps_pairs_within_the_bound(spark, sf_small,
     assert got.where((F.col("ack_ts") < F.col("ts")) | (F.col("ack_ts") >= F.col("ts") + 30)).count() == 0
     pairs = cmds.join(acks, "cmd_id").where((F.col("ack_ts") >= F.col("ts")) & (F.col("ack_ts") < F.col("ts") + 30))
     assert got.count() == pairs.count()
+
+
+def test_streaming_lateness_trace_over_micro_batches_equals_batch(spark, sf_small, scratch, landed):
+    from tidewater.plans import lateness
+    from tidewater.streaming import lateness as stream_lateness
+
+    folder, schema = landed
+    out = os.path.join(scratch, f"trace-{uuid.uuid4().hex}")
+    got = stream_lateness.run(spark, stream_of(spark, folder, schema), out)
+    want = lateness.watermark_trace(spark, sf_small)
+    assert canon(spark_rows(got)) == canon(spark_rows(want))
+    assert got.where(F.col("status") != "on_time").count() > 0
