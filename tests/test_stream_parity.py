@@ -197,3 +197,15 @@ def test_streaming_lateness_trace_over_micro_batches_equals_batch(spark, sf_smal
     want = lateness.watermark_trace(spark, sf_small)
     assert canon(spark_rows(got)) == canon(spark_rows(want))
     assert got.where(F.col("status") != "on_time").count() > 0
+
+
+def test_streaming_allowed_lateness_over_micro_batches_equals_batch(spark, sf_small, scratch, landed):
+    from tidewater.plans import lateness
+    from tidewater.streaming import lateness as stream_lateness
+
+    folder, schema = landed
+    out = os.path.join(scratch, f"firings-{uuid.uuid4().hex}")
+    got = stream_lateness.firings(spark, stream_of(spark, folder, schema), out)
+    want = lateness.allowed_lateness(spark, sf_small)
+    assert canon(spark_rows(got)) == canon(spark_rows(want))
+    assert got.where(F.col("fire_seq").isNotNull()).count() > 0
