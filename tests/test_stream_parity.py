@@ -209,3 +209,26 @@ def test_streaming_allowed_lateness_over_micro_batches_equals_batch(spark, sf_sm
     want = lateness.allowed_lateness(spark, sf_small)
     assert canon(spark_rows(got)) == canon(spark_rows(want))
     assert got.where(F.col("fire_seq").isNotNull()).count() > 0
+
+
+def test_streaming_arrival_timers_equal_batch(spark, sf_small, scratch, landed):
+    from tidewater.plans import lateness
+    from tidewater.streaming.timers import arrival_time_timers
+
+    folder, schema = landed
+    out = os.path.join(scratch, f"arrival-timers-{uuid.uuid4().hex}")
+    runner.run_to_files(arrival_time_timers(stream_of(spark, folder, schema)), out, out + "-ckpt")
+    want = lateness.timer_arrival_time(spark, sf_small)
+    assert canon(spark_rows(spark.read.parquet(out).select(*want.columns))) == canon(spark_rows(want))
+
+
+def test_streaming_dynamic_sessions_equal_batch(spark, sf_small, scratch):
+    folder = os.path.join(scratch, f"landed-d-{uuid.uuid4().hex}")
+    schema = land_in_stages(spark, sf_small, folder, extra=_sentinel(spark).withColumn("pt", F.lit("2200-01-01").cast("timestamp")))
+    stream = (spark.readStream.schema(schema).parquet(folder).where(F.col("vc").isNotNull())
+              .dropDuplicates(["seq", "pt"]))
+    out = os.path.join(scratch, f"dyn-{uuid.uuid4().hex}")
+    runner.run_to_files(swindows.arrival_sessions_dynamic(stream, F.col("ts")), out, out + "-ckpt")
+    got = spark.read.parquet(out).where(F.col("id") != "sentinel")
+    want = windows.window_session_dynamic(spark, sf_small)
+    assert canon(spark_rows(got.select(*want.columns))) == canon(spark_rows(want))

@@ -100,3 +100,15 @@ def inactivity_alerts(stream: DataFrame, timeout_seconds: int = 5, delay_seconds
     alerts = s.groupBy("id").applyInPandasWithState(_silence(timeout_seconds * 1_000_000), SILENT, LAST, "append",
                                                     GroupStateTimeout.EventTimeTimeout)
     return alerts.select("seq", "id", F.timestamp_micros("deadline_us").alias("deadline"))
+
+
+def arrival_time_timers(stream: DataFrame, after_seconds: float = 5, delay_seconds: int = 0) -> DataFrame:
+    """Per sensor follow-ups ``pt + after``; equal (sensor, time) follow-ups fire once.
+
+    Repeats are dropped while within the arrival-time watermark, so the
+    de-duplication state is evicted as arrival time moves on.
+    """
+    s = (stream.where(F.col("vc").isNotNull())
+         .withColumn("fire_at", F.col("pt") + F.make_dt_interval(secs=F.lit(after_seconds)))
+         .withWatermark("fire_at", f"{delay_seconds} seconds"))
+    return s.dropDuplicatesWithinWatermark(["id", "fire_at"]).select("id", "fire_at")

@@ -42,3 +42,13 @@ def arrival_sessions(stream: DataFrame, gap_seconds: int = 5, key: str = "id",
         F.count(F.lit(1)).alias("n"), *aggs)
     rest = [c for c in g.columns if c not in (key, "_s")]
     return g.select(key, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), *rest)
+
+
+def arrival_sessions_dynamic(stream: DataFrame, gap_seconds: Column, key: str = "id",
+                             delay_seconds: int = 0) -> DataFrame:
+    """Per key, arrival-time sessions whose gap (seconds) comes from each row; rows without a positive
+    gap are left out. A session closes when the watermark passes its end."""
+    s = stream.where(gap_seconds > 0).withWatermark("pt", f"{delay_seconds} seconds")
+    gap = F.make_interval(secs=gap_seconds.cast("decimal(18,6)"))
+    g = s.groupBy(key, F.session_window("pt", gap).alias("_s")).agg(F.count(F.lit(1)).alias("n"))
+    return g.select(key, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), "n")
