@@ -23,11 +23,30 @@ _RUNTIME_CONFS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's executors.
+
+    Jobs that run Python in tasks refer to functions of this package; the
+    package folder is added to the job's files once per application, and
+    PySpark workers import from the folder those files land in.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    sc.addFile(package_dir, recursive=True)
+    _SHIPPED.add(sc.applicationId)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs assume and return the session."""
+    """Apply the runtime settings the jobs assume, ship the package to the workers, return the session."""
     for key, value in _RUNTIME_CONFS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
