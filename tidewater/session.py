@@ -7,7 +7,9 @@ runtime SQL confs, so they apply to a shared session without a restart.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -29,18 +31,30 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session's executors.
 
-    Jobs that run Python in tasks refer to functions of this package; the
-    package folder is added to the job's files once per application, and
-    PySpark workers import from the folder those files land in.
+    Jobs that run Python in tasks refer to functions of this package, so it is
+    zipped and added to the application's Python files once. A package that is
+    itself imported from an archive was shipped by whoever submitted the job.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    sc.addFile(package_dir, recursive=True)
+    if sc.applicationId in _SHIPPED or not os.path.isdir(package_dir):
+        return
+    sc.addPyFile(package_archive(package_dir, tempfile.mkdtemp(prefix="tidewater-")))
     _SHIPPED.add(sc.applicationId)
 
 
+def package_archive(package_dir: str, folder: str) -> str:
+    """Zip the package into ``folder``, under its own name; returns the archive's path."""
+    parent, name = os.path.split(package_dir)
+    archive = os.path.join(folder, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for top, dirs, files in os.walk(package_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for f in sorted(files):
+                z.write(os.path.join(top, f), os.path.relpath(os.path.join(top, f), parent))
+    return archive
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume, ship the package to the workers, return the session."""
     for key, value in _RUNTIME_CONFS.items():
@@ -54,14 +68,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Streaming checkpoints, lineage cuts and staged outputs live below it, so
-    they survive the loss of any executor. When the session names none, the
-    folder ``_checkpoints`` of the session's warehouse (the shared storage of
-    its managed tables) is used.
+    they survive the loss of any executor. In local mode, where every folder is
+    shared, an unset setting means ``_checkpoints`` in the session's warehouse;
+    on a cluster it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
