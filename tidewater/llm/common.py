@@ -66,6 +66,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def map_batches(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow(fn, schema)`` in a session whose workers can import this package."""
+    configure(df.sparkSession)
+    return df.mapInArrow(fn, schema)
+
+
 def rows_to_batches(rows: Iterator[tuple], schema: pa.Schema, per_batch: int = 1000) -> Iterator[pa.RecordBatch]:
     """Collect tuples into record batches of at most ``per_batch`` rows."""
     held: list[tuple] = []
@@ -94,4 +100,4 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterator[tuple]], sc
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
         return rows_to_batches(fn(rows), arrow, per_batch)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)

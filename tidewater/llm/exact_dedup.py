@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, map_rows, partition_id, stored
+from tidewater.llm.common import documents, map_batches, map_rows, partition_id, stored
 
 # White space that does not count when texts are compared.
 IGNORED = b" \t\n\x0b\x0c\r"
@@ -54,7 +54,7 @@ def entries_of(docs: DataFrame) -> DataFrame:
                 number += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ENTRY)], schema=_ENTRY)
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(collect, _ENTRY_DDL)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), collect, _ENTRY_DDL)
 
 
 class Directory:

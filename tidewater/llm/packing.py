@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, partition_id, stored
+from tidewater.llm.common import documents, map_batches, partition_id, stored
 from tidewater.llm.tokens import CachedEncoder, tokenizer_path
 
 _PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
@@ -109,7 +109,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, max_length: int, end_id: int = 1)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECE.values())],
                                              names=list(_PIECE))
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(cut, _PIECE_DDL)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), cut, _PIECE_DDL)
 
 
 def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
@@ -148,8 +148,8 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
 
     types = dict(pieces.dtypes)
     ddl = ", ".join(f"{c} {types[c]}" for c in kept)
-    return ranked.select(*kept, "rank").mapInArrow(
-        place, f"{ddl}, sequence_id bigint, offset bigint, padded_length bigint")
+    return map_batches(
+        ranked.select(*kept, "rank"), place, f"{ddl}, sequence_id bigint, offset bigint, padded_length bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, max_length: int = 2048) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, stored, utf8
+from tidewater.llm.common import documents, map_batches, stored, utf8
 from tidewater.llm.components import connected_components
 
 
@@ -43,8 +43,8 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             codes = np.array([fingerprint(t.as_py(), shingle) for t in b["text"]], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(codes)], names=["doc_id", "code"])
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8().alias("text"))
-                .mapInArrow(run, "doc_id bigint, code bigint"))
+    return map_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8().alias("text")), run,
+                       "doc_id bigint, code bigint")
 
 
 class BKTree:
@@ -151,7 +151,7 @@ def near_links(codes: DataFrame, radius: int, tree_size: int = 20_000) -> DataFr
              .select("band", "key", "shard", (F.col("own") == F.col("shard")).alias("inside"), "code")
              .repartition("band", "key", "shard")
              .sortWithinPartitions("band", "key", "shard", F.desc("inside"), "code"))
-    return asked.mapInArrow(_search_groups(radius, tree_size), "a bigint, b bigint")
+    return map_batches(asked, _search_groups(radius, tree_size), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:

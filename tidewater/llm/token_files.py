@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, partition_id
+from tidewater.llm.common import documents, map_batches, partition_id
 from tidewater.llm.tokens import CachedEncoder, tokenizer_path
 from tidewater.session import job_dir
 
@@ -62,9 +62,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if ids:
             yield rows()
 
-    (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-         .mapInArrow(encode, _ROW_DDL)
+    ordered = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+    (map_batches(ordered, encode, _ROW_DDL)
          .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
          .option("orc.row.index.stride", str(rows_per_index)).option("orc.stripe.size", str(stripe_bytes))
          .orc(path))
@@ -95,7 +95,7 @@ def id_checksums(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["start"], b["n_tokens"], pa.array(crc, pa.int64())],
                                              names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return rows.mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return map_batches(rows, digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_file_report(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
