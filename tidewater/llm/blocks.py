@@ -20,8 +20,8 @@ from tidewater.llm.common import map_rows, pack, partition_id, stored, unpack, u
 
 _BLOCK_DDL = "block bigint, tag int, doc_ids array<bigint>, carried array<string>, sizes binary, text binary"
 _ANSWER = "block bigint, part int, counts binary"
-# Requests of about this many blocks' worth of keys go to one owner.
-_BLOCKS_PER_PART = 1
+# About this many blocks' worth of keys go to one owner. Fewer would let the number of arrays outgrow the data.
+_BLOCKS_PER_PART = 2
 
 
 def make_blocks(docs: DataFrame, job: str, tag: Column | None = None, carry: Column | None = None,
@@ -91,39 +91,40 @@ def corpus_counts(blocks: DataFrame, parts: int, keys_of: Callable[[int, list[by
             at = bounds(keys, parts)
             for part, (s, e) in enumerate(zip(at[:-1], at[1:])):
                 if e > s:
-                    yield part, block, pack(np.diff(keys[s:e], prepend=np.uint64(0))), pack(counts[s:e].astype(np.uint32))
+                    yield (part, block, int(e - s), pack(np.diff(keys[s:e], prepend=np.uint64(0))),
+                           pack(counts[s:e].astype(np.uint32)))
 
     def own(rows):
         part, held = None, []
 
         def answers():
-            keys = np.concatenate([np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for _, k, _ in held])
-            counts = np.concatenate([unpack(c, np.uint32) for _, _, c in held])
+            keys = np.concatenate([np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for _, _, k, _ in held])
+            counts = np.concatenate([unpack(c, np.uint32) for _, _, _, c in held])
             order = np.argsort(keys)
-            new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+            keys = keys[order]
+            new = np.diff(keys, prepend=~keys[:1]) != 0
             totals = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(new))
-            odd = (keys[order][new] & np.uint64(1)).astype(bool)
+            odd = (keys[new] & np.uint64(1)).astype(bool)
             counts = np.empty(len(keys), np.int64)
             counts[order] = totals[np.cumsum(new) - 1]
             start = 0
-            for block, deltas, _ in held:
-                size = len(unpack(deltas, np.uint64))
+            for block, size, _, _ in held:
                 yield block, part, pack(counts[start:start + size])
                 start += size
             yield None, part, pack(np.array([np.count_nonzero(totals[odd]), totals[odd].sum()], np.int64))
 
-        for own_part, block, keys, counts in rows:
+        for own_part, *request in rows:
             if own_part != part and held:
                 yield from answers()
                 held = []
             part = own_part
-            held.append((block, keys, counts))
+            held.append(request)
         if held:
             yield from answers()
 
     asked = map_rows(blocks.select("block", "tag", "sizes", "text"), ask,
-                     "part int, block bigint, keys binary, counts binary", per_batch=64)
-    return map_rows(asked.repartition(parts, "part").sortWithinPartitions("part"), own, _ANSWER, per_batch=64)
+                     "part int, block bigint, size bigint, keys binary, counts binary", per_batch=16)
+    return map_rows(asked.repartition(parts, "part").sortWithinPartitions("part"), own, _ANSWER, per_batch=16)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:

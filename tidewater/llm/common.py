@@ -90,14 +90,18 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str,
              per_batch: int = 1000) -> DataFrame:
-    """``df.mapInArrow`` with a function from an iterator of row tuples to an iterator of row tuples."""
+    """``df.mapInArrow`` with a function from an iterator of row tuples to an iterator of row tuples.
+
+    Rows turn into Python objects ``per_batch`` at a time.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches):
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        parts = (b.slice(at, per_batch) for b in batches for at in range(0, b.num_rows, per_batch))
+        rows = (row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
         return rows_to_batches(fn(rows), arrow, per_batch)
 
     return map_batches(df, run, schema)

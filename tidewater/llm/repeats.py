@@ -150,24 +150,29 @@ def _send_contexts(min_bytes: int, parts: int):
 def _find_spans(min_bytes: int):
     """From surroundings grouped by key range to the spans that also occur earlier, by block."""
     def spans(held):
-        groups, out = defaultdict(list), defaultdict(list)
-        for block, columns, contexts, known in held:
-            raw = zstandard.ZstdDecompressor().decompress(contexts)
-            out[block] += unpack(known, np.int64).tolist()
-            end = 0
-            for key, order_id, doc, at, left, size in unpack(columns, np.int64).reshape(6, -1).T.tolist():
-                start, end = end, end + size
-                groups[key].append(((order_id, block, doc, at), raw[start:start + left][::-1], raw[start + left:end]))
-        for occurrences in groups.values():
-            if len(occurrences) > 1:
-                for left, right, members in maximal_repeats(occurrences, min_bytes):
-                    first = min(m[0] for m in members)
-                    for (order_id, block, doc, at), _, _ in members:
-                        if (order_id, block, doc, at) != first:
-                            out[block] += doc, at - left, at + right
-        for block, flat in out.items():
-            if flat:
-                yield block, pack(np.array(flat, np.int64))
+        out = defaultdict(list)
+        raw = b"".join(zstandard.ZstdDecompressor().decompress(contexts) for _, _, contexts, _ in held)
+        columns = np.concatenate([unpack(c, np.int64).reshape(6, -1) for _, c, _, _ in held], axis=1)
+        block = np.repeat([h[0] for h in held], [len(unpack(h[1], np.int64)) // 6 for h in held])
+        for own_block, _, _, known in held:
+            out[own_block].append(unpack(known, np.int64))
+        ends = np.cumsum(columns[5])
+        rows = np.stack([columns[1], block, columns[2], columns[3], ends - columns[5], columns[4], ends], axis=1)
+        order = np.argsort(columns[0], kind="stable")
+        edges = np.flatnonzero(np.diff(columns[0][order], prepend=~columns[0][order[:1]], append=~columns[0][order[-1:]]))
+        many = np.flatnonzero(np.diff(edges) > 1)
+        for s, e in zip(edges[many].tolist(), edges[many + 1].tolist()):
+            occurrences = [(tuple(place), raw[start:start + left][::-1], raw[start + left:end])
+                           for *place, start, left, end in rows[order[s:e]].tolist()]
+            for left, right, members in maximal_repeats(occurrences, min_bytes):
+                first = min(m[0] for m in members)
+                for place, _, _ in members:
+                    if place != first:
+                        _, own_block, doc, at = place
+                        out[own_block].append((doc, at - left, at + right))
+        for own_block, found in out.items():
+            if any(map(len, found)):
+                yield own_block, pack(np.concatenate(found))
 
     def run(rows):
         part, held = None, []
@@ -177,7 +182,8 @@ def _find_spans(min_bytes: int):
                 held = []
             part = own_part
             held.append(row)
-        yield from spans(held)
+        if held:
+            yield from spans(held)
 
     return run
 
@@ -228,9 +234,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, whole_characters: bool
     answers = corpus_counts(blocks, parts, partial(_block_anchors, min_bytes))
     contexts = map_rows(with_answers(blocks, answers).select("block", "doc_ids", "sizes", "text", "answers"),
                         _send_contexts(min_bytes, parts),
-                        "part int, block bigint, columns binary, contexts binary, known binary", per_batch=64)
+                        "part int, block bigint, columns binary, contexts binary, known binary", per_batch=16)
     spans = map_rows(contexts.repartition(parts, "part").sortWithinPartitions("part", "block"), _find_spans(min_bytes),
-                     "block bigint, spans binary", per_batch=64)
+                     "block bigint, spans binary", per_batch=16)
     found = spans.groupBy("block").agg(F.collect_list("spans").alias("spans"))
     return map_rows(blocks.join(found, "block", "left").select("doc_ids", "carried", "sizes", "text", "spans"),
                     _cut(whole_characters), _REPORT_DDL)
