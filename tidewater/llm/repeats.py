@@ -87,19 +87,40 @@ def interval_tree(strings: list[bytes]) -> list[tuple[int, int, int]]:
 
 
 def maximal_repeats(occurrences: list[tuple], min_bytes: int):
-    """Yield ``(left, right, members)`` for the repeats through one anchor, with all their occurrences.
+    """Yield ``(right, members, groups)`` for the repeats of ``min_bytes`` or more through one anchor.
 
-    An occurrence is ``(place, left context backwards, text from the anchor)``;
-    a repeat spans ``left`` bytes before the anchor and ``right`` from it on.
-    Only left-diverse groups are given: extending them to the left would part
-    their members.
+    An occurrence is ``(place, left context backwards, text from the anchor)``.
+    Each group ``(left, start, end)`` is a maximal repeat with all its
+    occurrences, ``members[start:end]``: it spans ``left`` bytes before the
+    anchor and ``right`` from it on, and any extension would part its members.
+    Inner groups come before those that hold them.
     """
     occurrences = sorted(occurrences, key=lambda o: o[2])
     for right, start, end in interval_tree([o[2] for o in occurrences]):
         members = sorted(occurrences[start:end], key=lambda o: o[1])
-        for left, first, last in interval_tree([o[1] for o in members]):
-            if left + right >= min_bytes:
-                yield left, right, members[first:last]
+        groups = [g for g in interval_tree([o[1] for o in members]) if g[0] + right >= min_bytes]
+        if groups:
+            yield right, members, groups
+
+
+def later_occurrences(occurrences: list[tuple], min_bytes: int) -> dict[tuple, tuple[int, int]]:
+    """Place -> bytes before and after the anchor that a repeat covers there which also occurs at an earlier place.
+
+    All repeats of a place hold its anchor, so together they are one span.
+    """
+    gone: dict[tuple, tuple[int, int]] = {}
+    for right, members, groups in maximal_repeats(occurrences, min_bytes):
+        earliest = [place for place, _, _ in members]
+        after = list(range(1, len(members) + 1))  # a finished group is one step, and only its earliest place goes on
+        for left, start, end in groups:
+            at, first = start, earliest[start]
+            while (at := after[at]) < end:
+                later = max(first, earliest[at])
+                first = min(first, earliest[at])
+                most = gone.get(later, (0, 0))
+                gone[later] = max(left, most[0]), max(right, most[1])
+            earliest[start], after[start] = first, end
+    return gone
 
 
 def _send_contexts(min_bytes: int, parts: int):
@@ -164,15 +185,14 @@ def _find_spans(min_bytes: int):
         for s, e in zip(edges[many].tolist(), edges[many + 1].tolist()):
             occurrences = [(tuple(place), raw[start:start + left][::-1], raw[start + left:end])
                            for *place, start, left, end in rows[order[s:e]].tolist()]
-            for left, right, members in maximal_repeats(occurrences, min_bytes):
-                first = min(m[0] for m in members)
-                for place, _, _ in members:
-                    if place != first:
-                        _, own_block, doc, at = place
-                        out[own_block].append((doc, at - left, at + right))
+            spans_of = defaultdict(list)
+            for (_, own_block, doc, at), (left, right) in later_occurrences(occurrences, min_bytes).items():
+                spans_of[own_block] += doc, at - left, at + right
+            for own_block, flat in spans_of.items():
+                out[own_block].append(np.array(flat, np.int32 if max(flat) < 2**31 else np.int64))
         for own_block, found in out.items():
             if any(map(len, found)):
-                yield own_block, pack(np.concatenate(found))
+                yield own_block, pack(np.concatenate(found).astype(np.int64))
 
     def run(rows):
         part, held = None, []
