@@ -124,10 +124,12 @@ def test_arrival_delay_profile_against_exact_quantiles(spark, sf_small):
     pdf = pd.read_parquet(os.path.join(sf_small, "readings.parquet"))
     pdf = pdf[pdf["vc"].notna()].drop_duplicates("seq")
     pdf["delay"] = (pdf["pt"] - pd.Timestamp(0, tz="UTC")).dt.total_seconds() - pdf["ts"]
+    pdf = pdf.sort_values("seq")
+    pdf["behind"] = (pdf["ts"].cummax().shift() - pdf["ts"]) > 3
     for gw, part in pdf.groupby("gateway", dropna=False):
         row = got[None if isinstance(gw, float) else gw]
         assert row.n == len(part)
-        assert abs(row.late_share - (part["delay"] > 3).mean()) < 1e-9
+        assert abs(row.late_share - part["behind"].mean()) < 1e-9
         assert row.p50_delay_s <= row.p95_delay_s <= row.p99_delay_s <= row.max_delay_s
         ranks = (part["delay"] <= row.p50_delay_s).mean()
         assert abs(ranks - 0.5) <= 0.01 + 1 / len(part)
@@ -170,3 +172,41 @@ def test_streaming_user_aggregate_ends_at_batch_result(spark, sf_small, scratch)
     last = final.groupBy("id").agg(F.max_by(F.struct("n", "vc_sum", "vc_avg"), "n").alias("r")) \
         .select("id", "r.n", "r.vc_sum", "r.vc_avg")
     assert canon(spark_rows(last)) == canon(spark_rows(udf_jobs.udaf_accumulator(spark, sf_small)))
+
+
+def test_lookalike_ids_are_suggested(spark, tmp_path):
+    # made up for the test: ids typed with Cyrillic letters, in upper case or with spaces
+    rows = [(1, "\u04551"), (2, "S1"), (3, " s2\t"), (4, "\u0455\u0430"), (5, "s9")]
+    pt = pd.Timestamp("2026-06-01")
+    pd.DataFrame([(seq, id_, 0, 1, pt, "gw") for seq, id_ in rows],
+                 columns=["seq", "id", "ts", "vc", "pt", "gateway"]).to_parquet(tmp_path / "readings.parquet", coerce_timestamps="us")
+    pd.DataFrame({"sensor_id": ["s1", "s2", "sa"]}).to_parquet(tmp_path / "sensors.parquet")
+    got = {r.id: r.suggested_id for r in basic.unregistered_sensors(spark, str(tmp_path)).collect()}
+    assert got == {"\u04551": "s1", "S1": "s1", " s2\t": "s2", "\u0455\u0430": "sa", "s9": None}
+
+
+def test_package_archive_is_importable(tmp_path):
+    import subprocess
+    import sys
+
+    import tidewater
+    from tidewater.session import package_archive
+
+    archive = package_archive(os.path.dirname(tidewater.__file__), str(tmp_path))
+    assert os.path.isfile(archive)
+    out = subprocess.run([sys.executable, "-c", "import tidewater.streaming.folds as f; print(f.__file__)"], cwd=tmp_path,
+                         env=os.environ | {"PYTHONPATH": archive}, capture_output=True, text=True, check=True)
+    assert out.stdout.strip().startswith(archive)
+
+
+def test_written_outputs_are_complete(spark, sf_small):
+    import glob
+
+    routed = basic.route_side_outputs(spark, sf_small)
+    root = os.path.dirname(os.path.dirname(routed.inputFiles()[0])).removeprefix("file://")
+    assert {os.path.basename(p) for p in glob.glob(f"{root}/route=*")} == {"route=main", "route=s1", "route=s2"}
+    alerts = basic.threshold_alerts(spark, sf_small)
+    folder = os.path.dirname(os.path.dirname(alerts.inputFiles()[0]))
+    assert spark.read.parquet(f"{folder}/alerts").count() == alerts.where("alert").count() > 0
+    with pytest.raises(Exception, match="invalid input row"):
+        basic.ingest_reading_lines(spark, sf_small, fail_fast=True)

@@ -35,7 +35,7 @@ def keyed_input(readings: DataFrame, keys: Sequence[str] = ("id",), cols: Sequen
     for c in (*keys, "seq"):
         r = r.where(F.col(c).isNotNull())
     r = with_chunk(r.select(*cols), "seq", width, rows_per_chunk)
-    return r.repartition(*keys, CHUNK).dropDuplicates([*keys, CHUNK, "seq"])
+    return r.repartition(*keys, CHUNK).distinct()
 
 
 def running_extreme(r: DataFrame, kind: str) -> DataFrame:

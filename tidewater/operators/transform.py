@@ -72,4 +72,5 @@ def write_main_and_alerts(df: DataFrame, main_path: str, alert_path: str, flag:
                           fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write all rows to the main output and the flagged rows to the alert output."""
     df.write.format(fmt).mode(mode).save(main_path)
-    df.where(F.col(flag)).write.format(fmt).mode(mode).save(alert_path)
+    written = df.sparkSession.read.format(fmt).schema(df.schema).load(main_path)
+    written.where(F.col(flag)).write.format(fmt).mode(mode).save(alert_path)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import strict_int
 from tidewater.operators import combine, partition, transform
-from tidewater.session import configure
-from tidewater.sources.ingest import parse_number_lines, parse_reading_lines
+from tidewater.session import configure, job_dir
+from tidewater.sources.ingest import parse_number_lines, parse_reading_lines, write_validated
 from tidewater.sources.tables import arrivals, read_table
 
 
@@ -28,23 +28,31 @@ def valid_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_number_lines(lines).where(F.col("error").isNull()).drop("error")
 
 
-def ingest_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_reading_lines(spark: SparkSession, base_dir: str, fail_fast: bool = False) -> DataFrame:
     """Landed reading lines parsed and validated, one row per distinct arrival.
 
-    Valid rows carry id, ts, vc; invalid rows carry the error code ('fields',
-    'ts' or 'vc') and nulls. :func:`tidewater.sources.ingest.write_validated`
-    splits the result into a readings table and a quarantine table.
+    Valid rows carry id, ts, vc and are appended to a readings table; invalid
+    rows carry the error code ('fields', 'ts' or 'vc') and nulls and go to a
+    quarantine table. Returns both. With ``fail_fast`` the first invalid line
+    stops the job before anything is written.
     """
     configure(spark)
     lines = arrivals(read_table(spark, base_dir, "reading_lines"), "pt", "gateway", "line")
-    return parse_reading_lines(lines)
+    return _ingested(spark, parse_reading_lines(lines), "ingest_reading_lines", fail_fast)
 
 
-def ingest_number_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counter-feed lines parsed as plain 32-bit integers; others get error 'number'."""
+def _ingested(spark: SparkSession, parsed: DataFrame, job: str, fail_fast: bool) -> DataFrame:
+    """Write valid and invalid rows to their tables below the job's folder and read both back."""
+    out = job_dir(spark, job)
+    write_validated(parsed, f"{out}/valid", f"{out}/quarantine", parsed.columns, fail_fast)
+    return spark.read.schema(parsed.schema).parquet(f"{out}/valid", f"{out}/quarantine")
+
+
+def ingest_number_lines(spark: SparkSession, base_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Counter-feed lines parsed as plain 32-bit integers into a table; others, with error 'number', into quarantine."""
     configure(spark)
     lines = arrivals(read_table(spark, base_dir, "number_lines"), "pt", "channel", "line")
-    return parse_number_lines(lines)
+    return _ingested(spark, parse_number_lines(lines), "ingest_number_lines", fail_fast)
 
 
 def map_project(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,15 +92,19 @@ def split_by_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_side_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every reading tagged with exactly one route: 's1', 's2' or 'main' (first match wins)."""
+    """Every reading written to exactly one output, 's1', 's2' or 'main' (first match wins), and read back."""
     r = arrivals(_readings(spark, base_dir), "id", "ts", "vc")
-    return transform.route_by_id(r, ("s1", "s2"))
+    routed, out = transform.route_by_id(r, ("s1", "s2")), job_dir(spark, "route_side_outputs")
+    transform.write_tagged(routed, out, "route")
+    return spark.read.schema(routed.schema).parquet(out).select(*routed.columns)
 
 
 def threshold_alerts(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
-    """Every reading with ``alert`` = level above ``limit``; the alert output is the flagged rows."""
+    """Every reading on the main output with ``alert`` = level above ``limit``; flagged rows also on an alert output."""
     r = arrivals(_readings(spark, base_dir), "id", "vc")
-    return transform.flag_above(r, limit)
+    flagged, out = transform.flag_above(r, limit), job_dir(spark, "threshold_alerts")
+    transform.write_main_and_alerts(flagged, f"{out}/main", f"{out}/alerts")
+    return spark.read.schema(flagged.schema).parquet(f"{out}/main")
 
 
 def partition_by_key(spark: SparkSession, base_dir: str, p: int = 8) -> DataFrame:
@@ -171,8 +183,8 @@ def unacked_commands(spark: SparkSession, base_dir: str, timeout: int = 5) -> Da
 
 
 # Cyrillic letters that look like Latin ones, mapped to the Latin letter they imitate (lower case).
-LOOKALIKE_FROM = "авекмнорстухі"
-LOOKALIKE_TO = "abekmhopctyxi"
+LOOKALIKE_FROM = "авекмнорстухіѕ"
+LOOKALIKE_TO = "abekmhopctyxis"
 
 
 def canonical_id(col: str = "id"):

@@ -27,7 +27,8 @@ def sink_bucketed_files(spark: SparkSession, base_dir: str, out: str | None = No
     configure(spark)
     out = out or job_dir(spark, "sink_bucketed_files")
     r = arrivals(read_table(spark, base_dir, "readings"), "id", "ts", "vc", "pt")
-    lines = r.select("seq", fsink.reading_line().alias("line"), fsink.hour_bucket("pt").alias("bucket"))
+    lines = r.select("seq", fsink.reading_line().alias("line"), fsink.hour_bucket("pt").alias("bucket"),
+        F.pmod("offset", F.lit(8)).alias("part")).repartition("bucket", "part").drop("part")  # no hour is one task's
     # contiguous (hour, seq) ranges per task: each task writes one or two hour folders
     fsink.write_partitioned_text(lines.repartitionByRange("bucket", "seq"), out, "bucket")
     return fsink.read_partitioned_text(spark, out, "bucket")
@@ -76,7 +77,7 @@ def src_kafka(spark: SparkSession, base_dir: str, run: str | None = None) -> Dat
     """The reading topic consumed as a stream from its start; each value as text (invalid UTF-8 replaced)."""
     configure(spark)
     out = job_dir(spark, "src_kafka", run)
-    stream = feed_values_as_text(ksrc.replay(spark, base_dir, glob="feed_messages.parquet"))
+    stream = feed_values_as_text(ksrc.replay(spark, base_dir, "feed_messages"))
     runner.run_to_files(stream, f"{out}/values", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/values")
 
@@ -90,7 +91,7 @@ def ingest_feed_messages(spark: SparkSession, base_dir: str, run: str | None = N
     """
     configure(spark)
     out = job_dir(spark, "ingest_feed_messages", run)
-    parsed = parse_feed_records(ksrc.replay(spark, base_dir, glob="feed_messages.parquet"))
+    parsed = parse_feed_records(ksrc.replay(spark, base_dir, "feed_messages"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -112,9 +113,9 @@ def feed_to_hourly_files(spark: SparkSession, base_dir: str, run: str | None = N
     of record time, exactly once (file sink with a commit log)."""
     configure(spark)
     out = job_dir(spark, "feed_to_hourly_files", run)
-    parsed = parse_feed_records(ksrc.replay(spark, base_dir, glob="feed_messages.parquet"))
+    parsed = parse_feed_records(ksrc.replay(spark, base_dir, "feed_messages"))
     lines = parsed.where(F.col("error").isNull()).select(
-        fsink.reading_line().alias("value"), fsink.hour_bucket("pt").alias("bucket")).repartition("bucket")
+        fsink.reading_line().alias("value"), fsink.hour_bucket("pt").alias("bucket"))
     runner.run_to_files(lines, f"{out}/hours", f"{out}/checkpoint", fmt="text", partition_by=["bucket"])
     return fsink.read_partitioned_text(spark, f"{out}/hours", "bucket")
 

@@ -13,7 +13,7 @@ from tidewater.operators import watermarks as wmk
 from tidewater.operators.running import keyed_input
 from tidewater.operators.scan import CHUNK, Agg, keyed_scan, with_chunk
 from tidewater.plans.basic import valid_numbers
-from tidewater.session import configure
+from tidewater.session import configure, job_dir
 from tidewater.sources.tables import keyed_readings, read_table
 
 
@@ -62,10 +62,12 @@ def late_readings_audit(spark: SparkSession, base_dir: str, delay: int = 3, size
 
 
 def late_side_output(spark: SparkSession, base_dir: str, size: int = 10, lateness: int = 2,
-                     width: int | None = None) -> DataFrame:
-    """Readings whose window was already discarded (too late), diverted to their own output."""
-    c = _classified(spark, base_dir, size, 0, lateness, width)
-    return c.where(F.col("status") == wmk.TOO_LATE).select("seq", "id", "ts", "vc")
+                     width: int | None = None, delay: int = 0) -> DataFrame:
+    """Readings whose window was already discarded (too late), written to their own output and read back."""
+    c = _classified(spark, base_dir, size, delay, lateness, width)
+    late, out = c.where(F.col("status") == wmk.TOO_LATE).select("seq", "id", "ts", "vc"), job_dir(spark, "late_side_output")
+    late.write.parquet(out)
+    return spark.read.schema(late.schema).parquet(out)
 
 
 def allowed_lateness(spark: SparkSession, base_dir: str, size: int = 10, lateness: int = 2,
@@ -165,18 +167,22 @@ def parity_late_rows(spark: SparkSession, base_dir: str, size: int = 10, latenes
 def arrival_delay_profile(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per gateway, how late readings arrive: the spread of ``pt - event time`` in seconds.
 
-    Reports readings, the share arriving out of event-time order by more than
-    3 s (the default watermark delay) and approximate delay percentiles (p50,
-    p95, p99, max), to choose watermark delays and allowed lateness per feed.
+    Reports readings, the share arriving more than 3 s (the default watermark
+    delay) behind the highest event time seen before them on any gateway, and
+    approximate delay percentiles (p50, p95, p99, max), to choose watermark
+    delays and allowed lateness per feed.
     Readings without a gateway form the null group. Percentiles are
     approximate (``percentile_approx`` sketches merged across tasks).
     """
     configure(spark)
-    r = keyed_readings(read_table(spark, base_dir, "readings"), "pt", "gateway")
+    cols = ("seq", "ts", "pt", "gateway")
+    r = wmk.with_watermark(keyed_input(read_table(spark, base_dir, "readings"), keys=(), cols=cols)
+                      .withColumn("et_ms", F.col("ts") * F.lit(1000)))
+    behind = F.coalesce(F.col("wm_ms") + 1 - F.col("et_ms") > 3000, F.lit(False))
     delay = (F.unix_micros("pt") / 1_000_000.0) - F.col("ts")
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     g = r.groupBy("gateway").agg(F.count(F.lit(1)).alias("n"),
-                                  F.avg((delay > 3).cast("double")).alias("late_share"),
+                                  F.avg(behind.cast("double")).alias("late_share"),
                                   q.alias("_q"), F.max(delay).alias("max_delay_s"))
     return g.select("gateway", "n", "late_share", F.col("_q")[0].alias("p50_delay_s"),
                     F.col("_q")[1].alias("p95_delay_s"), F.col("_q")[2].alias("p99_delay_s"), "max_delay_s")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidewater.sources.tables import stream_table
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -37,9 +39,6 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topics: str, group_id
     return r.load()
 
 
-def replay(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a stored dump of topic records (Parquet files with the record schema) from ``folder``."""
-    r = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+def replay(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a stored dump of topic records: the table ``name`` of ``base_dir``, which has the record schema."""
+    return stream_table(spark, base_dir, name, max_files_per_trigger)

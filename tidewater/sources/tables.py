@@ -23,9 +23,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def arrivals(df: DataFrame, *columns: str, seq: str = "seq") -> DataFrame:
-    """One row per distinct ``seq`` with the given columns (``seq`` included)."""
+    """One row per distinct ``seq`` with the given columns (``seq`` included).
+
+    Rows of one ``seq`` are identical, so whole rows are compared: that needs no sort.
+    """
     cols = [seq] + [c for c in columns if c != seq]
-    return df.select(*cols).dropDuplicates([seq])
+    return df.select(*cols).distinct()
 
 
 def event_time(ts: str | Column = "ts") -> Column:
@@ -44,8 +47,16 @@ def keyed_readings(readings: DataFrame, *extra: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``base_dir`` read as a file stream (its files in landing order)."""
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base_dir, name)
+    r = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(base_dir)
+    # a file stream reads a folder: the table's own, or the one that holds its single file
+    return r.parquet(path) if is_folder(spark, path) else r.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()

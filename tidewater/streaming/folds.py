@@ -4,10 +4,11 @@ A :class:`Fold` is the state machine of one key: ``start()`` gives the initial
 state, ``step(state, row)`` returns the new state and the rows to emit. It
 runs under ``applyInPandasWithState``: each micro-batch hands every key's new
 rows, sorted by ``seq``, to the fold together with the key's state from the
-previous batch (checkpointed with the query). Rows at or below the last
-``seq`` already folded are repeats and are skipped, so no separate
-de-duplication state is kept. State is small and bounded per key (a few
-numbers, at most ``k`` or ``size`` values, or one count per distinct level).
+previous batch (checkpointed with the query). A row at or below the last
+``seq`` already folded is skipped if it repeats a remembered arrival; any
+other one came too late for a result in arrival order, and the query fails
+rather than leave it out. State is bounded per key (the last arrivals' ``seq``
+and a few numbers, at most ``k`` or ``size`` values, or one count per distinct level).
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.streaming.progress import OutOfOrderArrival
+
 STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("blob", T.BinaryType())])
 
 
@@ -42,28 +45,46 @@ class Fold:
     step_batch: Callable[[Any, pd.DataFrame], tuple[Any, pd.DataFrame]] | None = None
 
 
+# How many processed arrivals a key remembers to tell repeats from arrivals that come too late.
+REMEMBERED = 10_000
+
+
+def _unseen(rows: pd.DataFrame, order: str, recent: np.ndarray) -> pd.DataFrame:
+    """Rows after the last processed one; those before it must repeat a remembered arrival, or the fold fails."""
+    if not len(recent):
+        return rows
+    seq = rows[order].to_numpy(np.int64)
+    missed = seq[(seq <= recent[-1]) & ~np.isin(seq, recent)]
+    if len(missed):
+        raise OutOfOrderArrival(f"{order} {missed[0]} arrived after {recent[-1]}")
+    return rows[seq > recent[-1]]
+
+
 def _apply(fold: Fold):
     names = fold.output.fieldNames()
 
     def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            last_seq, blob = state.get
-            s = pickle.loads(blob)
+            _, blob = state.get
+            s, recent = pickle.loads(blob)
         else:
-            last_seq, s = None, fold.start()
+            s, recent = fold.start(), np.zeros(0, np.int64)
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
         rows = pd.concat(frames, ignore_index=True).drop_duplicates(fold.order).sort_values(fold.order)
+        rows = _unseen(rows, fold.order, recent)
+        recent = np.append(recent, rows[fold.order].to_numpy(np.int64))[-REMEMBERED:]
         if fold.skip_null_level and "vc" in rows:
             rows = rows[rows["vc"].notna()]
-        if last_seq is not None:
-            rows = rows[rows[fold.order] > last_seq]
+        if not len(recent):
+            return
         if not len(rows):
+            state.update((int(recent[-1]), pickle.dumps((s, recent))))
             return
         if fold.step_batch is not None:
             s, frame = fold.step_batch(s, rows)
-            state.update((int(rows[fold.order].iloc[-1]), pickle.dumps(s)))
+            state.update((int(recent[-1]), pickle.dumps((s, recent))))
             if len(frame):
                 yield frame[names]
             return
@@ -71,7 +92,7 @@ def _apply(fold: Fold):
         for row in rows.to_dict("records"):
             s, emitted = fold.step(s, row)
             out.extend(emitted)
-        state.update((int(rows[fold.order].iloc[-1]), pickle.dumps(s)))
+        state.update((int(recent[-1]), pickle.dumps((s, recent))))
         if out:
             pdf = pd.DataFrame(out, columns=names, dtype=object)
             for f in fold.output.fields:

@@ -31,9 +31,7 @@ def trace_batch_writer(spark: SparkSession, out: str, delay: int = 3, size: int
         last = progress.last_version(spark, state, batch_id)
         prev = progress.read(spark, state, last)
         rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts").dropDuplicates(["seq"])
-        if prev["max_seq"] is not None:
-            rows = rows.where(F.col("seq") > F.lit(prev["max_seq"]))
-        rows = rows.persist()
+        rows = progress.unseen(spark, state, rows, prev["max_seq"], batch_id).persist()
         try:
             stats = rows.agg(F.max("ts").alias("t"), F.max("seq").alias("s"), F.min("seq").alias("lo"),
                              F.count(F.lit(1)).alias("c")).first()
@@ -90,9 +88,7 @@ def firings_batch_writer(spark: SparkSession, out: str, size: int = 10, lateness
         last = progress.last_version(spark, state, batch_id)
         prev = progress.read(spark, state, last)
         rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc").dropDuplicates(["seq"])
-        if prev["max_seq"] is not None:
-            rows = rows.where(F.col("seq") > F.lit(prev["max_seq"]))
-        rows = rows.persist()
+        rows = progress.unseen(spark, state, rows, prev["max_seq"], batch_id).persist()
         try:
             stats = rows.agg(F.max("ts").alias("t"), F.max("seq").alias("s"), F.min("seq").alias("lo"),
                              F.count(F.lit(1)).alias("c")).first()
