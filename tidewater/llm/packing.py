@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import documents, map_batches, partition_id, stored
-from tidewater.llm.tokens import CachedEncoder, tokenizer_path
+from tidewater.llm.tokens import tokenizer_path, worker_encoder
 
 _PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
           "doc_tokens": pa.int64(), "chunk": pa.int32(), "nth": pa.int64()}
@@ -92,7 +92,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, max_length: int, end_id: int = 1)
     ``chunk``.
     """
     def cut(batches):
-        encoder, chunk = CachedEncoder(tokenizer), partition_id()
+        encoder, chunk = worker_encoder(tokenizer), partition_id()
         seen: dict[int, int] = defaultdict(int)
         end = np.uint32(end_id).tobytes()
         for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import documents, map_batches, partition_id
-from tidewater.llm.tokens import CachedEncoder, tokenizer_path
+from tidewater.llm.tokens import tokenizer_path, worker_encoder
 from tidewater.session import job_dir
 
 _ROW = pa.schema([("doc_id", pa.int64()), ("file", pa.int32()), ("start_in_file", pa.int64()),
@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     An empty table writes no rows.
     """
     def encode(batches):
-        encoder, file, start = CachedEncoder(tokenizer), partition_id(), 0
+        encoder, file, start = worker_encoder(tokenizer), partition_id(), 0
         end = np.uint32(end_id).tobytes()
         ids, packed, held = [], [], 0
 

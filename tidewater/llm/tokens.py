@@ -17,20 +17,23 @@ import json
 import os
 import re
 import struct
+from functools import lru_cache
 
 # The environment variable that names the folder of tokenizer files.
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # A space between two white-space characters: the only cut at a space that changes a split.
 _AMBIGUOUS = re.compile(r"\s \s")
-# Printable ASCII and the line feed: what the short way below may take.
-_PLAIN = re.compile(r"[\n\x20-\x7e]*\Z")
-# The libraries' split patterns restricted to ASCII letters and digits.
+# Printable ASCII, the line feed and the letters of Latin-1: what the short way below may take.
+_LETTERS = "À-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"[\n\x20-\x7e{_LETTERS}]*\Z")
+# The libraries' split patterns restricted to these letters and ASCII digits.
 _CONTRACTIONS = r"'s|'t|'re|'ve|'m|'ll|'d"
-_WORD_END_PIECES = re.compile(_CONTRACTIONS + r"|[a-z]+|[0-9]|[^\sa-z0-9]+")
-_BYTE_PIECES = re.compile(_CONTRACTIONS + r"| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-# How byte-level models write the two non-printing characters that plain units hold.
-_BYTE_CHARS = str.maketrans({" ": "Ġ", "\n": "Ċ"})
+_WORD_END_PIECES = re.compile(_CONTRACTIONS + rf"|[a-z{_LETTERS}]+|[0-9]|[^\sa-z0-9{_LETTERS}]+")
+_BYTE_PIECES = re.compile(_CONTRACTIONS + rf"| ?[A-Za-z{_LETTERS}]+| ?[0-9]+| ?[^\sA-Za-z0-9{_LETTERS}]+|\s+(?!\S)|\s+")
+# Byte-level models write printable bytes as themselves and number the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -61,7 +64,7 @@ class CachedEncoder:
     the piece-level shortcut, which changes speed only.
     """
 
-    def __init__(self, path: str, bound: int = 1_000_000):
+    def __init__(self, path: str, bound: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -84,7 +87,7 @@ class CachedEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _model_ids(self, piece: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(piece if self._lower else piece.translate(_BYTE_CHARS))
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARS))
         return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _unit_ids(self, unit: str) -> bytes:
@@ -101,3 +104,9 @@ class CachedEncoder:
             return self._whole(text)
         units = text.split(" ")
         return self._first[units[0]] + b"".join(map(self._rest.__getitem__, units[1:]))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> CachedEncoder:
+    """The encoder of this Python process: tasks that follow each other in a worker share its cache."""
+    return CachedEncoder(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,12 @@ class PieceCodec:
         return b"".join(map(self._texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def worker_codec(path: str) -> PieceCodec:
+    """The codec of this Python process: tasks that follow each other in a worker share its cache."""
+    return PieceCodec(path)
+
+
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -121,7 +128,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     ``doc_id`` and ``text``; an empty table gives no rows.
     """
     def run(rows):
-        codec = PieceCodec(model)
+        codec = worker_codec(model)
         for doc_id, text in rows:
             ids = codec.encode(text)
             yield doc_id, len(ids), ids, zlib.crc32(np.array(ids, "<u4")), codec.decode(ids) == text
