@@ -43,6 +43,8 @@ class PieceCodec:
         self._unknown = min(score for _, score in self._pieces.values()) - _UNKNOWN_COST
         # A word starts with a space, and no piece has a space after another character.
         self._spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in self._pieces)
+        # Neighbours that some piece holds together; between any others all paths meet.
+        self._joined = {piece[n:n + 2] for piece in self._pieces for n in range(len(piece) - 1)}
         self._units: dict[str, list[int]] = {}
 
     def stream(self, text: str) -> Iterator[list[int]]:
@@ -91,9 +93,14 @@ class PieceCodec:
             return [i for part in self.stream(unit) for i in part]
         ids = self._units.get(unit)
         if ids is None:
+            cuts = [n for n in range(1, len(unit)) if unit[n - 1:n + 1] not in self._joined]
+            if cuts:
+                ids = [i for s, e in zip([0, *cuts], [*cuts, len(unit)]) for i in self._encode_unit(unit[s:e])]
+            else:
+                ids = [i for part in self.stream(unit) for i in part]
             if len(self._units) >= _CACHED_UNITS:
                 self._units.clear()
-            ids = self._units[unit] = [i for part in self.stream(unit) for i in part]
+            self._units[unit] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
