@@ -13,7 +13,7 @@ import xxhash
 
 from tidewater.llm import (exact_dedup, language_model, license_scan, packing, pivot_index, quality, repeats, simhash,
                            token_files, unigram_pieces)
-from tidewater.llm.tokens import CachedEncoder, tokenizer_path
+from tidewater.llm.tokens import FastEncoder, tokenizer_path
 
 SCHEMA = "doc_id bigint, text string, lang string, entry bigint, key string, code string, block string"
 
@@ -38,7 +38,7 @@ def texts():
 
 
 def test_token_files_round_trip(spark, texts, tmp_path):
-    encoder = CachedEncoder(tokenizer_path("word_bpe_49k.json"))
+    encoder = FastEncoder(tokenizer_path("word_bpe_49k.json"))
     token_files.write_token_files(frame(spark, texts), str(tmp_path / "ids"), tokenizer_path("word_bpe_49k.json"))
     rows = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
     start = 0
@@ -50,19 +50,22 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     assert {r.doc_id: r.start for r in some.collect()} == {r.doc_id: r.start for r in rows if r.doc_id in (5, 97)}
 
 
-def test_cached_encoder_equals_the_library():
+def test_fast_encoder_equals_the_library():
     rng = random.Random(1)
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
-        encoder = CachedEncoder(tokenizer_path(name), bound=50)
+        encoder = FastEncoder(tokenizer_path(name), bound=50)
         for _ in range(2000):
             text = "".join(rng.choice("aB é\n\t'sÀßü09.,İΣ́\x1c\x85中😀 ") for _ in range(rng.randrange(40)))
             want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
             assert encoder.encode(text) == np.array(want, "<u4").tobytes()
+        for text in ("a" * 5000, " " * 2_000_000, "\n " * 5000 + "x", "the <|endoftext|> end"):
+            want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert encoder.encode(text) == np.array(want, "<u4").tobytes()
 
 
 def test_packing_places_each_id_once(spark, texts):
     rows = packing.pack_documents(frame(spark, texts), tokenizer_path("byte_bpe_50k.json"), 256).collect()
-    encoder = CachedEncoder(tokenizer_path("byte_bpe_50k.json"))
+    encoder = FastEncoder(tokenizer_path("byte_bpe_50k.json"))
     pieces, sequences = {}, {}
     for r in rows:
         pieces.setdefault(r.doc_id, []).append(r)
