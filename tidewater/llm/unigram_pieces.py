@@ -8,6 +8,7 @@ are final and are handed on.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,40 +40,46 @@ class PieceCodec:
         self._texts = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self._pieces.items()}
         self._texts |= {i: bytes([b]) for b, i in self._bytes.items()}
         self._longest = max(map(len, self._pieces))
-        self._prefixes = {piece[:n] for piece in self._pieces for n in range(1, len(piece) + 1)}
         self._unknown = min(score for _, score in self._pieces.values()) - _UNKNOWN_COST
+        # A tree of characters; each node holds the nodes below it and, where a piece ends, its score and ids.
+        self._tree: dict[str, list] = {}
+        for piece, (i, score) in self._pieces.items():
+            below = self._tree
+            for char in piece:
+                node = below.setdefault(char, [{}, *(self._as_bytes(char) if below is self._tree else (0.0, None))])
+                below = node[0]
+            node[1:] = score, [i]
         # A word starts with a space, and no piece has a space after another character.
         self._spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in self._pieces)
         # Neighbours that some piece holds together; between any others all paths meet.
-        self._joined = {piece[n:n + 2] for piece in self._pieces for n in range(len(piece) - 1)}
+        self._joined = {pair for piece in self._pieces for pair in zip(piece, piece[1:])}
         self._units: dict[str, list[int]] = {}
 
+    def _as_bytes(self, char: str) -> tuple[float, list[int]]:
+        """Score and ids of a character that is not a piece."""
+        return self._unknown, [self._bytes[b] for b in char.replace(SPACE, " ").encode()]
+
     def stream(self, text: str) -> Iterator[list[int]]:
         """Yield ids of the best split, in order, each part as soon as no later text can change it.
 
         Of splits with equal scores the one whose last piece is longest wins.
         """
-        pieces, prefixes = self._pieces, self._prefixes
+        tree, longest, worst = self._tree, self._longest, -math.inf
         best = {0: 0.0}  # boundary -> score, for boundaries that a later piece can start from
         back: dict[int, tuple[int, list[int]]] = {}  # boundary -> (boundary before, ids between)
-        done, size = 0, len(text)
-        for start in range(size):
+        done = 0
+        for start in range(len(text)):
             score = best.pop(start)
-            for end in range(start + 1, min(start + self._longest, size) + 1):
-                piece = text[start:end]
-                found = pieces.get(piece)
-                if found:
-                    total, ids = score + found[1], [found[0]]
-                elif end == start + 1:
-                    total, ids = score + self._unknown, [self._bytes[b] for b in piece.replace(SPACE, " ").encode()]
-                else:
-                    if piece not in prefixes:
+            below = tree
+            for end, char in enumerate(text[start:start + longest], start + 1):
+                node = below.get(char)
+                if node is None:
+                    if below is not tree:
                         break
-                    continue
-                if end not in best or total > best[end]:
-                    best[end], back[end] = total, (start, ids)
-                if piece not in prefixes:
-                    break
+                    node = {}, *self._as_bytes(char)
+                below, value, ids = node
+                if ids and score + value > best.get(end, worst):
+                    best[end], back[end] = score + value, (start, ids)
             if len(best) == 1:  # all surviving paths meet at the next boundary
                 (end,) = best
                 best[end] = 0.0
@@ -93,7 +100,7 @@ class PieceCodec:
             return [i for part in self.stream(unit) for i in part]
         ids = self._units.get(unit)
         if ids is None:
-            cuts = [n for n in range(1, len(unit)) if unit[n - 1:n + 1] not in self._joined]
+            cuts = [n for n, pair in enumerate(zip(unit, unit[1:]), 1) if pair not in self._joined]
             if cuts:
                 ids = [i for s, e in zip([0, *cuts], [*cuts, len(unit)]) for i in self._encode_unit(unit[s:e])]
             else:
