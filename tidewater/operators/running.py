@@ -12,12 +12,10 @@ chunk, so de-duplication costs no extra shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, Agg, chunk_width, keyed_scan, with_chunk
 
@@ -27,8 +25,10 @@ def keyed_input(readings: DataFrame, keys: Sequence[str] = ("id",), cols: Sequen
                 drop_null_level: bool = True) -> DataFrame:
     """Distinct arrivals with a chunk column, hash-partitioned by ``(keys, chunk)``."""
     if width is None:
-        # sized on the one raw column: repeats and null levels barely change the count
-        width = chunk_width(readings.select("seq"), "seq", rows_per_chunk)
+        # sized on the one raw column: repeats and null levels barely change the count; without keys
+        # the chunks are all there is to spread over the cores
+        cores = 1 if keys else readings.sparkSession.sparkContext.defaultParallelism
+        width = chunk_width(readings.select("seq"), "seq", rows_per_chunk, cores)
     r = readings.where(F.col("vc").isNotNull()) if drop_null_level else readings
     # keys and seq are never null; saying so keeps both branches of the scan identical, so they share
     # one exchange instead of shuffling the input twice
@@ -94,74 +94,38 @@ def running_histogram(r: DataFrame) -> DataFrame:
     return out.select("seq", "id", "vc", F.col("n").cast("long"))
 
 
-def chunk_tops(r: DataFrame, k: int) -> DataFrame:
-    """Per ``(id, chunk)``: its ``k`` highest levels, descending, duplicates kept (JVM only).
+def _running_tops(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """Adds ``_top``: the ``k`` highest ``vc`` of the key up to each row, descending, duplicates kept.
 
-    Levels are counted per chunk first (partial aggregation), the ``k``
-    highest distinct levels kept, and expanded by their multiplicity.
+    The highest value so far is a running maximum. When a row arrives, the lower
+    of its value and the maximum before it moves down a place, so the second
+    highest is the running maximum of those, and so on for every place.
     """
-    counts = r.groupBy("id", CHUNK, "vc").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("id", CHUNK).orderBy(F.col("vc").desc())
-    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    listed = top.groupBy("id", CHUNK).agg(F.sort_array(F.collect_list(F.struct("vc", "_c")), asc=False).alias("_l"))
-    expanded = F.flatten(F.transform("_l", lambda x: F.array_repeat(x["vc"], F.least(x["_c"], F.lit(k)).cast("int"))))
-    return listed.select("id", CHUNK, F.slice(expanded, 1, k).alias("_top"))
-
-
-def _merge_tops(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Exclusive prefix merge of chunk top-k lists, per id in chunk order (rows arrive sorted)."""
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, carry = object(), []
-        for pdf in batches:
-            carries = []
-            for id_, top in zip(pdf["id"], pdf["_top"]):
-                if id_ != cur:
-                    cur, carry = id_, []
-                carries.append(list(carry))
-                carry = sorted(carry + [int(x) for x in top], reverse=True)[:k]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), CHUNK: pdf[CHUNK].to_numpy(), "_carry": carries})
-    return merge
-
-
-def _fold_tops(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Running top-k over rows sorted by (id, chunk, seq), starting each chunk from its carry."""
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, top = None, []
-        for pdf in batches:
-            out = []
-            for id_, chunk, v, carry in zip(pdf["id"], pdf[CHUNK], pdf["vc"], pdf["_carry"]):
-                if (id_, chunk) != cur:
-                    cur, top = (id_, chunk), [int(x) for x in carry] if carry is not None else []
-                v = int(v)
-                if len(top) < k or v > top[-1]:
-                    i = len(top)
-                    while i > 0 and top[i - 1] < v:
-                        i -= 1
-                    top.insert(i, v)
-                    del top[k:]
-                out.append(list(top))
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(), "top": out})
-    return fold
+    w = Window.partitionBy(*keys).orderBy(*order)
+    upto, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    out = df.withColumn("_d0", F.col("vc"))
+    for i in range(k):
+        out = out.select("*", F.max(f"_d{i}").over(upto).alias(f"_m{i}"), F.max(f"_d{i}").over(before).alias(f"_b{i}"))
+        moved_down = F.when(F.col(f"_d{i}").isNotNull() & F.col(f"_b{i}").isNotNull(), F.least(f"_d{i}", f"_b{i}"))
+        out = out.withColumn(f"_d{i + 1}", moved_down)
+    return out.select(*df.columns, F.array_compact(F.array(*[f"_m{i}" for i in range(k)])).alias("_top"))
 
 
 def running_top_values(r: DataFrame, k: int = 3) -> DataFrame:
     """``top`` = the ``k`` highest levels of the key so far, descending, duplicates kept.
 
-    A running top-k is not a window aggregate Spark offers. Chunk summaries
-    (the top-k of each ``(key, chunk)``) are JVM aggregates; the carry of each
-    chunk is a fold over the small summary table; then each chunk is folded in
-    ``seq`` order from its carry, streaming Arrow batches of rows sorted by
-    (key, chunk, seq), one Python call per partition, O(rows * k).
+    As in :func:`keyed_scan`, each ``(key, chunk)`` is scanned on its own and
+    merged with the carry of the key's earlier chunks. The carry comes from the
+    ``k`` highest levels of every chunk, a table of ``k`` rows a chunk.
     """
-    carry_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(CHUNK, T.LongType()),
-                                 T.StructField("_carry", T.ArrayType(T.IntegerType()))])
-    tops = chunk_tops(r, k)
-    carry = tops.repartition("id").sortWithinPartitions("id", CHUNK).mapInPandas(_merge_tops(k), carry_schema)
-    rows = r.select("seq", "id", CHUNK, "vc").join(carry, ["id", CHUNK], "left")
-    out_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                               T.StructField("top", T.ArrayType(T.IntegerType()))])
-    ordered = rows.repartition("id", CHUNK).sortWithinPartitions("id", CHUNK, "seq")
-    return ordered.mapInPandas(_fold_tops(k), out_schema)
+    by_level = Window.partitionBy("id", CHUNK).orderBy(F.col("vc").desc(), "seq")
+    tops = r.select("id", CHUNK, "vc", "seq").withColumn("_pos", F.row_number().over(by_level)).where(F.col("_pos") <= k)
+    per_chunk = _running_tops(tops.drop("seq"), ["id"], [CHUNK, "_pos"], k) \
+        .groupBy("id", CHUNK).agg(F.max_by("_top", "_pos").alias("_upto"))
+    carry = per_chunk.select("id", CHUNK, F.lag("_upto").over(Window.partitionBy("id").orderBy(CHUNK)).alias("_carry"))
+    rows = _running_tops(r.select("seq", "id", CHUNK, "vc"), ["id", CHUNK], ["seq"], k).join(carry, ["id", CHUNK], "left")
+    merged = F.slice(F.sort_array(F.concat("_top", "_carry"), asc=False), 1, k)
+    return rows.select("seq", "id", F.when(F.col("_carry").isNull(), F.col("_top")).otherwise(merged).alias("top"))
 
 
 def trigger_emissions(r: DataFrame, trigger: Column) -> DataFrame:

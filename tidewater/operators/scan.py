@@ -49,8 +49,9 @@ class Agg:
     inclusive: bool = True
 
 
-def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
-    """Width of ``order_col`` ranges holding about ``rows_per_chunk`` rows each.
+def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                min_chunks: int = 1) -> int:
+    """Width of ``order_col`` ranges holding about ``rows_per_chunk`` rows each, in ``min_chunks`` ranges at least.
 
     One small aggregate (min, max, count of one column) sized from the data, so
     chunks stay bounded however the input grows.
@@ -58,7 +59,7 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = DEFAULT_ROW
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if not n or lo is None:
         return 1
-    chunks = max(1, math.ceil(n / rows_per_chunk))
+    chunks = max(1, min_chunks, math.ceil(n / rows_per_chunk))
     return max(1, (int(hi) - int(lo)) // chunks + 1)
 
 
@@ -137,10 +138,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     part = keys + chunk
 
     w_local = Window.partitionBy(*part).orderBy(*sort_cols)
-    local = df
-    for a in aggs:
-        end = Window.currentRow if a.inclusive else -1
-        local = local.withColumn(f"_l_{a.name}", _local(a, w_local.rowsBetween(Window.unboundedPreceding, end)))
+    # one select, so that all running values share one window operator
+    local = df.select("*", *[
+        _local(a, w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow if a.inclusive else -1))
+        .alias(f"_l_{a.name}") for a in aggs])
 
     order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     summary = df.groupBy(*part).agg(
@@ -155,8 +156,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     )
     out = local.join(carry, on=part, how="left")
     has_prev = F.coalesce(F.col("_c__prev"), F.lit(0)) > 0
-    for a in aggs:
-        out = out.withColumn(a.name, _combine(a, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}"), has_prev))
+    out = out.withColumns({a.name: _combine(a, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}"), has_prev) for a in aggs})
     drop = [f"_l_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs] + ["_c__prev"]
     if not keep_chunk:
         drop += chunk

@@ -79,11 +79,25 @@ def flatmap_tokenize(spark: SparkSession, base_dir: str) -> DataFrame:
     return t.select("path", "line_no", F.col("pos").cast("int"), "word")
 
 
+def _write_word_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Count the words of ``lines`` (exact comparison), write the counts below the job's folder and read them back."""
+    counts = transform.tokens(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    out = job_dir(spark, "word_count")
+    counts.write.parquet(out)
+    return spark.read.schema(counts.schema).parquet(out)
+
+
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every distinct word over all note lines (exact comparison)."""
+    """Occurrences of every distinct word over all stored note lines, written as a table."""
+    configure(spark)
+    return _write_word_counts(spark, read_table(spark, base_dir, "word_lines"))
+
+
+def word_count_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every distinct word over all text files below ``folder``, written as a table."""
     configure(spark)
-    t = transform.tokens(read_table(spark, base_dir, "word_lines"), keep=())
-    return t.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return _write_word_counts(spark, files.select(F.col("value").alias("line")))
 
 
 def split_by_filter(spark: SparkSession, base_dir: str) -> DataFrame:

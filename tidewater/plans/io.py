@@ -44,7 +44,7 @@ def sink_labelled_text(spark: SparkSession, base_dir: str, out: str | None = Non
 
 
 def sink_rolling_files(spark: SparkSession, base_dir: str, out: str | None = None, limit_bytes: int = 1024,
-                       prefix: str = "readings", suffix: str = ".log", writers: int = 4) -> DataFrame:
+                       prefix: str = "readings", suffix: str = ".log") -> DataFrame:
     """Readings as ``id,ts,vc`` lines in part files rolled at ``limit_bytes``, named ``prefix..suffix``.
 
     Writers take contiguous ranges of arrival order. Returns one row per part:
@@ -53,23 +53,34 @@ def sink_rolling_files(spark: SparkSession, base_dir: str, out: str | None = Non
     configure(spark)
     out = out or job_dir(spark, "sink_rolling_files")
     r = arrivals(read_table(spark, base_dir, "readings"), "id", "ts", "vc")
-    lines = r.select("seq", fsink.reading_line().alias("line")).repartitionByRange(writers, "seq")
+    lines = r.select("seq", fsink.reading_line().alias("line")).repartitionByRange("seq")
     fsink.roll_files(lines, f"{out}/parts", f"{out}/_report", limit_bytes=limit_bytes, prefix=prefix, suffix=suffix)
     return spark.read.parquet(f"{out}/_report")
 
 
-def sink_kafka(spark: SparkSession, base_dir: str, topic: str = READINGS_TOPIC) -> DataFrame:
-    """Every distinct raw reading line as a message value (no key) for ``topic``: the produced records."""
+def _publish_lines(spark, base_dir, job, topic, key, run):
     configure(spark)
-    lines = arrivals(read_table(spark, base_dir, "reading_lines"), "line")
-    return ksink.records(lines, topic, ksink.utf8("line")).select("topic", "value")
+    out = job_dir(spark, job, run)
+    # a line stored twice is one message; the query's state holds the seq values already published
+    lines = stream_table(spark, base_dir, "reading_lines").select("seq", "line").dropDuplicates(["seq"])
+    runner.run_to_files(ksink.records(lines, topic, ksink.utf8("line"), key=key), f"{out}/records", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/records")
 
 
-def sink_kafka_keyed(spark: SparkSession, base_dir: str, topic: str = READINGS_TOPIC) -> DataFrame:
-    """Every distinct raw reading line as a message whose key and value are both the whole line."""
-    configure(spark)
-    lines = arrivals(read_table(spark, base_dir, "reading_lines"), "line")
-    return ksink.records(lines, topic, ksink.utf8("line"), key=ksink.utf8("line")).select("topic", "key", "value")
+def sink_kafka(spark: SparkSession, base_dir: str, topic: str = READINGS_TOPIC, run: str | None = None) -> DataFrame:
+    """Every distinct raw reading line as a message value (no key) for ``topic``: the produced records.
+
+    A checkpointed stream produces them, each with its ``seq`` in a header, into
+    record files; :func:`tidewater.sinks.kafka.start_kafka_sink` delivers the same frame to a broker.
+    """
+    return _publish_lines(spark, base_dir, "sink_kafka", topic, None, run).select("topic", "value")
+
+
+def sink_kafka_keyed(spark: SparkSession, base_dir: str, topic: str = READINGS_TOPIC,
+                     run: str | None = None) -> DataFrame:
+    """As :func:`sink_kafka`, with the whole line as both key and value of its message."""
+    return _publish_lines(spark, base_dir, "sink_kafka_keyed", topic, ksink.utf8("line"), run) \
+        .select("topic", "key", "value")
 
 
 def src_kafka(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
@@ -113,8 +124,9 @@ def feed_to_hourly_files(spark: SparkSession, base_dir: str, run: str | None = N
     configure(spark)
     out = job_dir(spark, "feed_to_hourly_files", run)
     parsed = parse_feed_records(ksrc.replay(spark, base_dir, "feed_messages"))
-    lines = parsed.where(F.col("error").isNull()).select(
-        fsink.reading_line().alias("value"), fsink.hour_bucket("pt").alias("bucket")).repartition("bucket")
+    # contiguous (hour, offset) ranges per task: few files, and a busy hour is split
+    lines = parsed.where(F.col("error").isNull()).withColumn("bucket", fsink.hour_bucket("pt")) \
+        .repartitionByRange("bucket", "offset").select(fsink.reading_line().alias("value"), "bucket")
     runner.run_to_files(lines, f"{out}/hours", f"{out}/checkpoint", fmt="text", partition_by=["bucket"])
     return fsink.read_partitioned_text(spark, f"{out}/hours", "bucket")
 

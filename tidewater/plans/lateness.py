@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import watermarks as wmk
 from tidewater.operators.running import keyed_input
-from tidewater.operators.scan import CHUNK, Agg, keyed_scan, with_chunk
-from tidewater.plans.basic import valid_numbers
+from tidewater.operators.scan import CHUNK, Agg, chunk_width, keyed_scan, with_chunk
 from tidewater.session import configure, job_dir
+from tidewater.sources.ingest import parse_number_lines
 from tidewater.sources.tables import keyed_readings, read_table
 
 
@@ -94,28 +94,29 @@ def timer_event_time(spark: SparkSession, base_dir: str, after: int = 5, delay:
     still pending at the end do not fire. One row per firing.
     """
     configure(spark)
-    r = keyed_readings(read_table(spark, base_dir, "readings")).select("seq", "id", "ts")
-    # the watermark after an arrival reaches deadline d once max(ts) * 1000 >= d + delay + 1 ms
-    deadline_ms = F.col("ts") * 1000 + after * 1000
-    need = F.ceil((deadline_ms + F.lit(delay * 1000 + 1)) / F.lit(1000.0)).cast("long")
-    regs = r.select("seq", "id", deadline_ms.alias("deadline_ms"), need.alias("need"))
-    first = wmk.first_reaching(r, regs.select("need"))
-    regs = regs.join(first, "need", "left")
+    readings = read_table(spark, base_dir, "readings").where(F.col("vc").isNotNull())
+    # the watermark after an arrival reaches deadline d once its highest event time is d + delay + 1 ms or more
+    first = wmk.first_reaching(readings.select("seq", "ts"), after + delay + 1)
     # per (sensor, deadline): the first registration's timer fires at max(its seq, first arrival reaching
-    # the deadline); a registration after that firing starts a new timer that fires at once
-    w = Window.partitionBy("id", "deadline_ms")
-    regs = regs.withColumn("_s1", F.min("seq").over(w)).withColumn("_f1", F.greatest("_s1", "first_seq"))
+    # the deadline); a registration after that firing starts a new timer that fires at once.
+    # One exchange by sensor and time serves both the removal of repeats and the window.
+    regs = readings.select("seq", "id", "ts").repartition("id", "ts").distinct()
+    regs = regs.withColumn("_s1", F.min("seq").over(Window.partitionBy("id", "ts"))).join(first, "ts", "left")
+    regs = regs.withColumn("_f1", F.greatest("_s1", "first_seq"))
     fires = regs.where(F.col("first_seq").isNotNull()
                        & ((F.col("seq") == F.col("_s1")) | (F.col("seq") > F.col("_f1"))))
     fire_seq = F.when(F.col("seq") == F.col("_s1"), F.col("_f1")).otherwise(F.col("seq"))
-    return fires.select("id", F.timestamp_millis("deadline_ms").alias("deadline"), fire_seq.alias("fire_seq"))
+    return fires.select("id", F.timestamp_seconds(F.col("ts") + after).alias("deadline"), fire_seq.alias("fire_seq"))
 
 
-def _channel_progress(spark, base_dir, idle, width=None, channels=None):
-    nums = valid_numbers(spark, base_dir)
-    if channels is None:
-        channels = sorted(r[0] for r in nums.select("channel").distinct().collect())
-    nums = with_chunk(nums.withColumn("et_ms", F.col("n").cast("long") * 1000), "seq", width).repartition(CHUNK)
+def _channel_progress(spark, base_dir, idle, width=None):
+    configure(spark)
+    lines = read_table(spark, base_dir, "number_lines").select("seq", "pt", "channel", "line")
+    channels = sorted(r[0] for r in lines.select("channel").where(F.col("channel").isNotNull()).distinct().collect())
+    if width is None:
+        width = chunk_width(lines.select("seq"), "seq", min_chunks=spark.sparkContext.defaultParallelism)
+    nums = parse_number_lines(lines).where(F.col("error").isNull()).drop("error")
+    nums = with_chunk(nums.withColumn("et_ms", F.col("n").cast("long") * 1000), "seq", width).repartition(CHUNK).distinct()
     aggs = []
     for ch in channels:
         aggs.append(Agg(f"_m{ch}", "max", F.when(F.col("channel") == ch, F.col("et_ms"))))
@@ -143,25 +144,35 @@ def watermark_idle_sources(spark: SparkSession, base_dir: str, idle: float = 5,
     return p.select("seq", "channel", "active", F.timestamp_millis("wm_ms").alias("wm"))
 
 
+def _parity_classified(spark, base_dir, size, lateness, idle, width=None):
+    p = _channel_progress(spark, base_dir, idle, width)
+    end = wmk.window_end_ms(F.col("et_ms"), size * 1000)
+    return p.select("seq", "channel", "n", end.alias("end_ms"),
+                    wmk.status(F.col("seen_ms"), end, lateness * 1000).alias("status"),
+                    (F.col("n") % 2).cast("int").alias("parity"))
+
+
 def parity_windows_late_data(spark: SparkSession, base_dir: str, size: int = 10, lateness: int = 2,
                              idle: float = 5, width: int | None = None) -> DataFrame:
     """Counter integers keyed by parity in tumbling event-time windows under the idle-aware watermark,
-    with allowed lateness: an on-time firing, one firing per late row; too-late rows go to the late output."""
-    p = _channel_progress(spark, base_dir, idle, width)
-    end = wmk.window_end_ms(F.col("et_ms"), size * 1000)
-    c = (p.withColumn("parity", (F.col("n") % 2).cast("int"))
-         .withColumn("end_ms", end)
-         .withColumn("status", wmk.status(F.col("seen_ms"), end, lateness * 1000)))
-    return wmk.window_emissions(c, ["parity"], size * 1000, value=None)
+    with allowed lateness: an on-time firing, one firing per late row.
+
+    The integers are written once, partitioned by parity (``n % 2``) and
+    lateness, below the job's folder; the windows read the rows they need, and
+    too-late rows are written to the ``late`` output beside them.
+    """
+    c, out = _parity_classified(spark, base_dir, size, lateness, idle, width), job_dir(spark, "parity_windows_late_data")
+    c.write.partitionBy("parity", "status").parquet(f"{out}/integers")
+    stored = spark.read.schema(c.schema).parquet(f"{out}/integers")
+    stored.where(F.col("status") == wmk.TOO_LATE).drop("status", "end_ms").write.parquet(f"{out}/late")
+    return wmk.window_emissions(stored, ["parity"], size * 1000, value=None)
 
 
 def parity_late_rows(spark: SparkSession, base_dir: str, size: int = 10, lateness: int = 2,
                      idle: float = 5, width: int | None = None) -> DataFrame:
     """The late output of :func:`parity_windows_late_data`: counter integers too late for their window."""
-    p = _channel_progress(spark, base_dir, idle, width)
-    end = wmk.window_end_ms(F.col("et_ms"), size * 1000)
-    st = wmk.status(F.col("seen_ms"), end, lateness * 1000)
-    return p.where(st == wmk.TOO_LATE).select("seq", "channel", "n", (F.col("n") % 2).cast("int").alias("parity"))
+    c = _parity_classified(spark, base_dir, size, lateness, idle, width)
+    return c.where(F.col("status") == wmk.TOO_LATE).select("seq", "channel", "n", "parity")
 
 
 def arrival_delay_profile(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -7,7 +7,7 @@ sized from the data when omitted; see :mod:`tidewater.operators.scan`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import running
@@ -75,9 +75,12 @@ def running_top_values(spark: SparkSession, base_dir: str, k: int = 3, width: in
     return running.running_top_values(_keyed(spark, base_dir, width=width), k)
 
 
-def window_global_trigger(spark: SparkSession, base_dir: str, limit: int = 10, width: int | None = None) -> DataFrame:
-    """One endless window per sensor, its running count/sum/max emitted at readings above ``limit``."""
-    return running.trigger_emissions(_keyed(spark, base_dir, width=width), F.col("vc") > limit)
+def window_global_trigger(spark: SparkSession, base_dir: str, trigger: str | Column = "vc > 10",
+                          width: int | None = None) -> DataFrame:
+    """One endless window per sensor, its running count/sum/max emitted at readings for which ``trigger``
+    (a condition on seq, id, ts, vc and pt) holds."""
+    r = _keyed(spark, base_dir, cols=("seq", "id", "ts", "vc", "pt"), width=width)
+    return running.trigger_emissions(r, F.expr(trigger) if isinstance(trigger, str) else trigger)
 
 
 def window_count_tumbling(spark: SparkSession, base_dir: str, size: int = 5, width: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ Readings are taken once per distinct arrival with a level; event time is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import combine, windows
@@ -95,13 +95,16 @@ def window_session(spark: SparkSession, base_dir: str, gap: float = 5, width: in
     return s.select("id", "session_start", "session_end", "n", "vc_sum")
 
 
-def window_session_dynamic(spark: SparkSession, base_dir: str, width: int | None = None) -> DataFrame:
-    """Per sensor, arrival-time sessions whose gap (seconds) is each reading's own ``ts``.
+def window_session_dynamic(spark: SparkSession, base_dir: str, gap: str | Column = "ts",
+                           width: int | None = None) -> DataFrame:
+    """Per sensor, arrival-time sessions whose gap is taken from each reading.
 
-    Spans ``[pt, pt + gap)`` merge transitively; rows without a positive gap
-    are left out.
+    ``gap`` is an expression over seq, id, ts, vc and pt giving seconds. Spans
+    ``[pt, pt + gap)`` merge transitively; rows without a positive gap are left out.
     """
     configure(spark)
-    r = keyed_input(read_table(spark, base_dir, "readings").where(F.col("ts") > 0),
+    seconds = F.expr(gap) if isinstance(gap, str) else gap
+    r = keyed_input(read_table(spark, base_dir, "readings").where(seconds > 0),
                     cols=("seq", "id", "ts", "vc", "pt"), width=width)
-    return windows.sessions(r, F.col("ts") * F.lit(1_000_000)).select("id", "session_start", "session_end", "n")
+    micros = (seconds * F.lit(1_000_000)).cast("long")
+    return windows.sessions(r, micros).select("id", "session_start", "session_end", "n")

@@ -68,7 +68,9 @@ def write_rolling(df: DataFrame, path: str, limit_bytes: int = 1024, prefix: str
     part: file, lines, bytes, first_seq, last_seq (writing happens when it is
     evaluated, e.g. by :func:`roll_files`).
     """
-    from tidewater.sinks.fs import resolve
+    from tidewater.sinks.fs import qualified, resolve
+
+    path = qualified(df.sparkSession, path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -101,6 +103,8 @@ def write_rolling(df: DataFrame, path: str, limit_bytes: int = 1024, prefix: str
                 last = int(seq)
                 if size >= limit_bytes:
                     flush()
+            yield pd.DataFrame(report, columns=REPORT_SCHEMA.fieldNames())
+            report.clear()
         flush()
         yield pd.DataFrame(report, columns=REPORT_SCHEMA.fieldNames())
 
