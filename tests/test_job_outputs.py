@@ -46,8 +46,8 @@ def test_words_of_text_files(spark, tmp_path, monkeypatch):
 
 def test_trigger_is_any_condition_on_a_reading(spark, sf_small):
     every = running.window_global_trigger(spark, sf_small, trigger="true")
-    some = running.window_global_trigger(spark, sf_small, trigger="vc < 5 and id = 's1'")
-    chosen = spark.read.parquet(f"{sf_small}/readings.parquet").where("vc < 5 and id = 's1'").select("seq")
+    some = running.window_global_trigger(spark, sf_small, trigger="vc % 2 = 0 and id = 's1'")
+    chosen = spark.read.parquet(f"{sf_small}/readings.parquet").where("vc % 2 = 0 and id = 's1'").select("seq")
     assert some.count() > 0
     assert same_rows(some, every.join(chosen, "seq", "left_semi"))
 
