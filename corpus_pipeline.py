@@ -7,7 +7,7 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import documents, stored
@@ -26,16 +26,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_quality(docs, model).where("quality_score >= 0.5").drop("quality_score")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that tells apart rows with a null or repeated ``doc_id``; it is stored, so it stays the same."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "pipeline_rows")
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One row of each group: the first by ``order``, then the one with the smallest ``doc_id``, a null id last.
+
+    ``groups`` holds ``row_key`` and ``group`` of every row.
+    """
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (rows.select("row_key", place.alias("place")).join(groups, "row_key")
+             .groupBy("group").agg(F.min("place").alias("place")).select("place.row_key"))
+    return rows.join(first, "row_key", "left_semi").drop("row_key")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; rows that repeat an id stay or go together."""
-    kept = find_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of equal texts: the one with the most code points, then the smallest id."""
+    rows = with_row_keys(docs)
+    copies = find_copies(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return first_of_each(rows, groups, -F.length(F.coalesce("text", F.lit(""))))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate component."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_row_keys(docs)
+    components = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    return first_of_each(rows, components.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tidewater.llm import (exact_dedup, language_model, license_scan, packing, pivot_index, quality, repeats, simhash,
                            token_files, unigram_pieces)
 from tidewater.llm.tokens import FastEncoder, tokenizer_path
@@ -264,3 +265,14 @@ def test_null_ids_and_repeated_rows(spark):
     assert len(copies) == 6 and sum(r.kept for r in copies) == 3
     assert simhash.near_duplicates(docs).count() == repeats.remove_repeats(docs).count() == 6
     assert language_model.score_documents(docs).count() == license_scan.scan_licenses(docs).count() == 6
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_version])
+def test_stages_keep_one_row_of_each_group(spark, texts, stage):
+    a, b, c, d, e = (texts[i] for i in (10, 11, 12, 13, 14))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (3, d), (None, e), (7, e), (5, e)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, lang string").repartition(3)
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(None, a, "en"), (None, b, "en"), (3, c, "en"), (3, d, "en"), (5, e, "en")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
