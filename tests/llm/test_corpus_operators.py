@@ -223,6 +223,23 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize("kind", ["narrow cone", "near-equal crowd"])
+def test_nearest_vectors_that_are_much_alike(spark, kind):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 32))
+    if kind == "narrow cone":
+        x += 20
+    else:
+        x[1000:] = x[0] + 1e-3 * x[1000:]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = pivot_index.usable_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id int, embedding array<double>"))
+    found = {}
+    for r in pivot_index.nearest(vectors.where("id % 50 = 0"), vectors, k=10, least=400).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    want = {q: set([i for i in np.argsort(-(x * x[q]).sum(axis=1)) if i != q][:10]) for q in range(0, 4000, 50)}
+    assert sum(len(found[q] & want[q]) for q in want) >= 0.97 * 10 * len(want)
+
+
 def test_quality_on_held_out_documents(spark, sf_mid):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
     rows = quality.quality_scores(spark, sf_mid).collect()

@@ -3,8 +3,9 @@
 A vector is represented by the order in which it sees a fixed set of pivots.
 Each pivot keeps an inverted file of the vectors that rank it among their
 nearest, with the rank. A query adds up rank differences (the footrule
-distance) over the files of its own nearest pivots, and the best share of
-vectors is ranked again by the exact measure.
+distance) over the files of its own nearest pivots. The vectors are ranked
+again by the exact measure, share by share from the least distance, until a
+share holds none of the best.
 """
 
 from __future__ import annotations
@@ -32,6 +33,35 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (sizes["n"] if sizes else 0))
 
 
+def lifted(vectors: np.ndarray) -> np.ndarray:
+    """Vectors no longer than one, with a dimension more that makes all equally long: the largest product is the nearest."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(0, 1 - (vectors * vectors).sum(axis=1)))])
+
+
+class Pivots:
+    """Up to ``count`` directions from the middle of a sample to those of its vectors that lie farthest apart.
+
+    Seen from the middle, vectors in a narrow cone differ as much as others,
+    and a crowd of near-equal vectors does not supply most of the pivots.
+    """
+
+    def __init__(self, sample: np.ndarray, count: int):
+        self.middle = sample.mean(axis=0)
+        around = np.unique(sample, axis=0) - self.middle
+        gap, chosen = (around * around).sum(axis=1), []
+        while len(chosen) < min(count, len(around)):
+            chosen.append(int(np.argmax(gap)))
+            apart = ((around - around[chosen[-1]]) ** 2).sum(axis=1)
+            gap = np.minimum(gap, apart) if len(chosen) > 1 else apart
+            gap[chosen] = -1
+        lengths = np.linalg.norm(around[chosen], axis=1, keepdims=True)
+        self.directions = around[chosen] / np.where(lengths > 0, lengths, 1)
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector its ``count`` nearest pivots, nearest first."""
+        return np.argsort(-((vectors - self.middle) @ self.directions.T), axis=1, kind="stable")[:, :count]
+
+
 class PivotIndex:
     """Inverted files over the vectors of one block, sorted by id.
 
@@ -39,7 +69,7 @@ class PivotIndex:
     out other candidates nor cost more than one.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float, posted: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: Pivots, longest: float, posted: int):
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], np.ascontiguousarray(vectors[order] + 0.0)
         raw = vectors.view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
@@ -47,54 +77,43 @@ class PivotIndex:
         self.vectors = vectors[first]
         grouped = np.argsort(copy_of, kind="stable")
         self.copies = np.split(ids[grouped], np.cumsum(np.bincount(copy_of, minlength=len(first)))[:-1])
-        self.posted, self.pivots = posted, pivots
-        # One more dimension makes all vectors equally long, so that the largest product is the nearest.
-        scaled = self.vectors / longest
-        rest = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1)))
-        near = nearest_pivots(np.column_stack([scaled, rest]), pivots, posted)
-        rank, at = np.tile(np.arange(posted), len(near)), np.repeat(np.arange(len(near)), posted)
+        self.posted, self.pivots = min(posted, len(pivots.directions)), pivots
+        near = pivots.nearest(lifted(self.vectors / longest), posted)
+        rank, at = np.tile(np.arange(self.posted), len(near)), np.repeat(np.arange(len(near)), self.posted)
         by_pivot = np.argsort(near.ravel(), kind="stable")
-        cuts = np.searchsorted(near.ravel()[by_pivot], np.arange(1, len(pivots)))
+        cuts = np.searchsorted(near.ravel()[by_pivot], np.arange(1, len(pivots.directions)))
         self.files = list(zip(np.split(at[by_pivot], cuts), np.split(rank[by_pivot], cuts)))
 
     def search(self, query_id: int, query: np.ndarray, k: int, depth: int) -> list[tuple[int, float]]:
-        """The ``k`` best ``(id, inner product)`` among the ``depth`` vectors at the least footrule distance."""
-        candidates = np.arange(len(self.vectors))
-        if len(candidates) > depth:
-            near = nearest_pivots(np.append(query / np.linalg.norm(query), 0.0)[None], self.pivots, self.posted)[0]
-            distance = np.zeros(len(self.vectors), np.int64)
+        """The ``k`` best ``(id, inner product)`` found.
+
+        ``depth`` vectors at the least footrule distance, and all that tie with
+        the last, are ranked first. As many follow as long as the last ones
+        held one of the best.
+        """
+        distance = np.zeros(len(self.vectors), np.int64)
+        if len(distance) > depth:
+            near = self.pivots.nearest(np.append(query / np.linalg.norm(query), 0.0)[None], self.posted)[0]
             for rank, pivot in enumerate(near.tolist()):
                 at, ranks = self.files[pivot]
                 distance[at] += np.abs(ranks - rank) - self.posted  # a pivot that is not shared costs ``posted``
-            candidates = np.argpartition(distance, depth)[:depth]
-        scores = (self.vectors[candidates] * query).sum(axis=1)
-        if len(scores) > k + 1:
-            least = np.partition(scores, -(k + 1))[-(k + 1)]
-            candidates, scores = candidates[scores >= least], scores[scores >= least]
+        order = np.argsort(distance, kind="stable")
+        distance = distance[order]
+        candidates, scores, end, least = order[:0], np.empty(0), 0, -np.inf
+        while end < len(order):
+            start, end = end, int(np.searchsorted(distance, distance[min(end + depth, len(order)) - 1], "right"))
+            more = (self.vectors[order[start:end]] * query).sum(axis=1)
+            if not (more >= least).any():
+                break
+            candidates, scores = np.append(candidates, order[start:end]), np.append(scores, more)
+            if len(scores) > k + 1:
+                least = np.partition(scores, -(k + 1))[-(k + 1)]
+                candidates, scores = candidates[scores >= least], scores[scores >= least]
         found = [(-score, i) for c, score in zip(candidates.tolist(), scores.tolist())
                  for i in self.copies[c][:k + 1].tolist() if i != query_id]
         return [(i, -score) for score, i in sorted(found)[:k]]
 
 
-def spread(vectors: np.ndarray, count: int, alike: float = 0.8) -> np.ndarray:
-    """Up to ``count`` of ``vectors``, leaving out those whose cosine with a chosen one exceeds ``alike``.
-
-    Without this, a crowd of near-equal vectors would supply many pivots that
-    all tell the same.
-    """
-    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    chosen: list[int] = []
-    for i, direction in enumerate(directions):
-        if len(chosen) < count and not (directions[chosen] @ direction > alike).any():
-            chosen.append(i)
-    return vectors[chosen]
-
-
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    """For each vector its ``count`` nearest pivots, nearest first."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :count]
-
-
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, n_pivots: int = 128, posted: int = 64,
             share: float = 0.25, least: int = 1000, block_rows: int = 16_000) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner product found: ``query_id, rank, vec_id, score``.
@@ -103,16 +122,16 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, n_pivots: int =
     a query never finds its own id. Every vector is indexed, in blocks of about
     ``block_rows``, and every query asks every block. ``n_pivots`` vectors are
     the pivots, taken from a sample of eight times as many by a hash of the id. ``share`` of a block, ``least`` at
-    least, is ranked by the exact measure. Ties go to the smaller id. Without
-    vectors or queries there are no rows.
+    least, is ranked by the exact measure, and further shares while they hold
+    one of the best. Ties go to the smaller id. Without vectors or queries
+    there are no rows.
     """
     longest, rows = vectors.agg(F.max("norm"), F.count("*")).first()
     if not rows:
         return vectors.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"),
                               F.col("norm").alias("score"))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * n_pivots).select("vector").collect()
-    pivots = spread(np.array([r["vector"] for r in sample]), n_pivots) / longest
-    pivots = np.column_stack([pivots, np.sqrt(np.maximum(0, 1 - (pivots * pivots).sum(axis=1)))])
+    pivots = Pivots(lifted(np.array([r["vector"] for r in sample]) / longest), n_pivots)
     blocks = max(1, -(-rows // block_rows))
 
     def run(batches):
@@ -127,7 +146,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, n_pivots: int =
                     continue
                 if index is None and held:
                     ids, rows = zip(*held)
-                    index = PivotIndex(np.array(ids), np.array(rows), pivots, longest, min(posted, len(pivots)))
+                    index = PivotIndex(np.array(ids), np.array(rows), pivots, longest, posted)
                     held = []
                 if index:
                     depth = max(least, int(share * len(index.vectors)))
