@@ -240,6 +240,20 @@ def test_nearest_vectors_that_are_much_alike(spark, kind):
     assert sum(len(found[q] & want[q]) for q in want) >= 0.97 * 10 * len(want)
 
 
+def test_nearest_vectors_of_each_length(spark):
+    rng = np.random.default_rng(7)
+    x = {i: rng.normal(size=8 if i % 3 else 5) for i in range(300)} | {300: np.ones(2)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()], "vec_id int, embedding array<double>")
+    vectors = pivot_index.usable_vectors(table)
+    found = {}
+    for r in pivot_index.nearest(vectors, vectors, k=5, block_rows=60).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(300):
+        alike = [i for i in x if len(x[i]) == len(x[q]) and i != q]
+        assert found[q] == sorted(alike, key=lambda i: -(x[i] * x[q]).sum())[:5]
+    assert 300 not in found
+
+
 def test_quality_on_held_out_documents(spark, sf_mid):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
     rows = quality.quality_scores(spark, sf_mid).collect()

@@ -22,15 +22,13 @@ from tidewater.sources.tables import read_table
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``id, vector, norm`` of the vectors that take part: finite, not zero, of the table's most common length.
+    """``id, vector, norm`` of the vectors that take part: finite and not zero, of any length.
 
     Nulls anywhere, in the id, the vector or its components, leave a row out.
     """
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    rows = (vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    return (vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
             .withColumn("norm", F.sqrt(square)).where("id is not null and norm > 0 and norm < double('infinity')"))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (sizes["n"] if sizes else 0))
 
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
@@ -119,20 +117,31 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, n_pivots: int =
     """For each query the ``k`` vectors with the largest inner product found: ``query_id, rank, vec_id, score``.
 
     Both tables hold ``id``, ``vector`` and ``norm`` (see :func:`usable_vectors`);
-    a query never finds its own id. Every vector is indexed, in blocks of about
-    ``block_rows``, and every query asks every block. ``n_pivots`` vectors are
-    the pivots, taken from a sample of eight times as many by a hash of the id. ``share`` of a block, ``least`` at
+    a query never finds its own id. Vectors of each length are searched by
+    themselves. Every vector is indexed, in blocks of about ``block_rows``, and
+    every query asks every block of its length. Up to ``n_pivots`` vectors are
+    the pivots, taken from a sample of about eight times as many by a hash of
+    id and vector. ``share`` of a block, ``least`` at
     least, is ranked by the exact measure, and further shares while they hold
     one of the best. Ties go to the smaller id. Without vectors or queries
     there are no rows.
     """
-    longest, rows = vectors.agg(F.max("norm"), F.count("*")).first()
-    if not rows:
+    length = F.size("vector").alias("length")
+    sizes = vectors.groupBy(length).agg(F.max("norm").alias("longest"), F.count("*").alias("rows")).orderBy("length").collect()
+    if not sizes:
         return vectors.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"),
                               F.col("norm").alias("score"))
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * n_pivots).select("vector").collect()
-    pivots = Pivots(lifted(np.array([r["vector"] for r in sample]) / longest), n_pivots)
-    blocks = max(1, -(-rows // block_rows))
+    # Blocks are numbered through all lengths.
+    layout, blocks = [], 0
+    for r in sizes:
+        layout.append((r["length"], r["rows"], blocks, blocks := blocks + -(-r["rows"] // block_rows)))
+    layout = F.broadcast(vectors.sparkSession.createDataFrame(layout, "length int, rows bigint, first int, end int"))
+    longest = {r["length"]: r["longest"] for r in sizes}
+    samples: dict[int, list] = {n: [] for n in longest}
+    chosen = F.pmod(F.xxhash64("id", "vector"), F.col("rows")) < 8 * n_pivots
+    for r in vectors.select("*", length).join(layout, "length").where(chosen).select("length", "vector").distinct().collect():
+        samples[r["length"]].append(r["vector"])
+    pivots = {n: Pivots(lifted(np.array(v or [[0.0] * n]) / longest[n]), n_pivots) for n, v in samples.items()}
 
     def run(batches):
         block, index, held = None, None, []
@@ -146,7 +155,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, n_pivots: int =
                     continue
                 if index is None and held:
                     ids, rows = zip(*held)
-                    index = PivotIndex(np.array(ids), np.array(rows), pivots, longest, posted)
+                    index = PivotIndex(np.array(ids), np.array(rows), pivots[len(vector)], longest[len(vector)], posted)
                     held = []
                 if index:
                     depth = max(least, int(share * len(index.vectors)))
@@ -155,10 +164,11 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, n_pivots: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                              names=["query_id", "vec_id", "score"])
 
-    indexed = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"),
-                             "id", "vector")
-    asking = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"),
-                            "id", "vector")
+    block = F.col("first") + F.pmod(F.xxhash64("id"), F.col("end") - F.col("first")).cast("int")
+    indexed = vectors.select("*", length).join(layout, "length").select(block.alias("block"), F.lit(False).alias("asks"),
+                                                                        "id", "vector")
+    asking = queries.select("*", length).join(layout, "length").select(
+        F.explode(F.sequence("first", F.col("end") - 1)).alias("block"), F.lit(True).alias("asks"), "id", "vector")
     found = map_batches(indexed.union(asking).repartition(blocks, "block").sortWithinPartitions("block", "asks", "id"), run,
                         "query_id bigint, vec_id bigint, score double")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
