@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by a permutation index.
 
 A vector is represented by the order in which it sees a fixed set of pivots.
-Each pivot keeps an inverted file of the vectors that rank it among their
-nearest, with the rank. A query adds up rank differences (the footrule
+Each pivot keeps a file of the ranks that the vectors give it, where it is
+among their nearest. A query adds up rank differences (the footrule
 distance) over the files of its own nearest pivots. The vectors are ranked
 again by the exact measure, share by share from the least distance, until a
 share holds none of the best.
@@ -61,7 +61,7 @@ class Pivots:
 
 
 class PivotIndex:
-    """Inverted files over the vectors of one block, sorted by id.
+    """Files of ranks over the vectors of one block, sorted by id.
 
     Equal vectors are indexed once, so that thousands of copies neither crowd
     out other candidates nor cost more than one.
@@ -77,10 +77,10 @@ class PivotIndex:
         self.copies = np.split(ids[grouped], np.cumsum(np.bincount(copy_of, minlength=len(first)))[:-1])
         self.posted, self.pivots = min(posted, len(pivots.directions)), pivots
         near = pivots.nearest(lifted(self.vectors / longest), posted)
-        rank, at = np.tile(np.arange(self.posted), len(near)), np.repeat(np.arange(len(near)), self.posted)
-        by_pivot = np.argsort(near.ravel(), kind="stable")
-        cuts = np.searchsorted(near.ravel()[by_pivot], np.arange(1, len(pivots.directions)))
-        self.files = list(zip(np.split(at[by_pivot], cuts), np.split(rank[by_pivot], cuts)))
+        # A vector that does not rank the pivot has a rank too far from any other to count as shared.
+        self.files = np.full((len(pivots.directions), len(near)), 2 * self.posted - 1, np.min_scalar_type(-2 * self.posted))
+        self.files[near, np.arange(len(near))[:, None]] = np.arange(self.posted)
+        self.rounding = 4 * np.finfo(float).eps * self.vectors.shape[1] * longest
 
     def search(self, query_id: int, query: np.ndarray, k: int, depth: int) -> list[tuple[int, float]]:
         """The ``k`` best ``(id, inner product)`` found.
@@ -89,24 +89,27 @@ class PivotIndex:
         the last, are ranked first. As many follow as long as the last ones
         held one of the best.
         """
-        distance = np.zeros(len(self.vectors), np.int64)
+        distance = np.zeros(len(self.vectors), np.uint8)
         if len(distance) > depth:
             near = self.pivots.nearest(np.append(query / np.linalg.norm(query), 0.0)[None], self.posted)[0]
-            for rank, pivot in enumerate(near.tolist()):
-                at, ranks = self.files[pivot]
-                distance[at] += np.abs(ranks - rank) - self.posted  # a pivot that is not shared costs ``posted``
+            apart = np.abs(self.files[near] - np.arange(self.posted, dtype=self.files.dtype)[:, None])
+            # A pivot that is not shared costs ``posted``.
+            distance = np.minimum(apart, self.posted, out=apart).sum(axis=0, dtype=np.min_scalar_type(self.posted ** 2))
         order = np.argsort(distance, kind="stable")
         distance = distance[order]
         candidates, scores, end, least = order[:0], np.empty(0), 0, -np.inf
+        slack = self.rounding * np.linalg.norm(query)
         while end < len(order):
             start, end = end, int(np.searchsorted(distance, distance[min(end + depth, len(order)) - 1], "right"))
-            more = (self.vectors[order[start:end]] * query).sum(axis=1)
+            more = self.vectors[order[start:end]] @ query
             if not (more >= least).any():
                 break
             candidates, scores = np.append(candidates, order[start:end]), np.append(scores, more)
             if len(scores) > k + 1:
-                least = np.partition(scores, -(k + 1))[-(k + 1)]
+                least = np.partition(scores, -(k + 1))[-(k + 1)] - slack
                 candidates, scores = candidates[scores >= least], scores[scores >= least]
+        # Summed in one fixed order, equal vectors score the same in every block.
+        scores = (self.vectors[candidates] * query).sum(axis=1)
         found = [(-score, i) for c, score in zip(candidates.tolist(), scores.tolist())
                  for i in self.copies[c][:k + 1].tolist() if i != query_id]
         return [(i, -score) for score, i in sorted(found)[:k]]
