@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -186,6 +187,29 @@ def test_language_scores(spark, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 1.05
 
 
+def test_language_weights_leave_out_a_document_s_own_counts(spark, texts):
+    docs = {i: ["<s>", *(t or "").encode().lower().split(), "</s>"] for i, t in texts.items()}
+    share = {i: zlib.crc32(str(i).encode()) % 7 for i in docs}
+    word, pair, table = Counter(), Counter(), Counter()
+    for i, words in docs.items():
+        if share[i] != 2:
+            word.update(words)
+            pair.update(zip(words, words[1:]))
+    total, types = sum(word.values()) - word["<s>"], len(word) - 1
+    step = lambda part, whole: round(-np.log2(part / whole) * 8) if part else -1
+    for words in (docs[i] for i in docs if share[i] == 3):
+        others, pairs = word - Counter(words), pair - Counter(zip(words, words[1:]))
+        for a, b in zip(words, words[1:]):
+            table[others[a].bit_length(), step(pairs[a, b], others[a]), step(others[b], total - len(words) + 1)] += 1
+    weights = language_model.learn_weights([(*cell, n) for cell, n in table.items()], types)
+    for r in language_model.score_documents(frame(spark, texts)).collect():
+        want = 0
+        for a, b in zip(docs[r.doc_id], docs[r.doc_id][1:]):
+            w = weights[word[a].bit_length()]
+            want += np.log10(w[0] * pair[a, b] / max(word[a], 1) + w[1] * word[b] / total + w[2] / (types + 1))
+        assert r.score == pytest.approx(want)
+
+
 def test_licenses(spark, texts):
     rows = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
     r = rows[98]

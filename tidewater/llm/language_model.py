@@ -48,14 +48,22 @@ def _block_keys(tag: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts * (tag != HELD_OUT)
 
 
-def _token_counts(texts: list[bytes], answers: list[dict], documents_counted: int):
-    """For every token its corpus count, its count after its context and the context's count."""
+def _token_counts(texts: list[bytes], answers: list[dict], documents_counted: int, without_own: bool = False):
+    """For every token its corpus count, its count after its context and the context's count.
+
+    ``without_own`` leaves out what the token's own document adds to each.
+    """
     words, pairs, first = _keys(texts)
     both = np.concatenate([words, pairs])
-    counts = joined(answers)[np.searchsorted(np.unique(both), both)]
+    at = np.searchsorted(np.unique(both), both)
+    counts = joined(answers)[at]
+    if without_own:
+        document = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
+        _, same, own = np.unique(at * len(first) + np.tile(document, 2), return_inverse=True, return_counts=True)
+        counts = counts - own[same]
     word, pair = counts[:len(words)], counts[len(words):]
     context = np.roll(word, 1)
-    context[first] = documents_counted
+    context[first] = documents_counted - without_own
     return word, pair, context, first
 
 
@@ -67,13 +75,14 @@ def _bucket(context: np.ndarray) -> np.ndarray:
 def _held_out_table(counted: int, tokens: int):
     """Count held-out tokens by context bucket and by their two estimates in fine logarithmic steps."""
     def step(part, whole):
-        ratio = np.maximum(part - 1, 0) / np.maximum(whole - 1, 1)
+        ratio = part / np.maximum(whole, 1)
         return np.where(ratio > 0, np.round(-np.log2(np.maximum(ratio, 1e-300)) * _FINE).astype(np.int64), -1)
 
     def run(rows):
         for sizes, text, answers in rows:
-            word, pair, context, _ = _token_counts(texts_of(sizes, text), answers, counted)
-            cells = np.stack([_bucket(context - 1), step(pair, context), step(word, np.int64(tokens))])
+            word, pair, context, first = _token_counts(texts_of(sizes, text), answers, counted, without_own=True)
+            own = np.diff(np.append(first, len(word)))
+            cells = np.stack([_bucket(context), step(pair, context), step(word, tokens - np.repeat(own, own))])
             cells, n = np.unique(cells, axis=1, return_counts=True)
             yield from zip(*cells.tolist(), n.tolist())
 
