@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import strict_int
 from tidewater.operators import combine, partition, transform
+from tidewater.operators.asof import levels_around
 from tidewater.session import configure, job_dir
 from tidewater.sources.ingest import parse_number_lines, parse_reading_lines, write_validated
-from tidewater.sources.tables import arrivals, read_table
+from tidewater.sources.tables import arrivals, keyed_readings, read_table
 
 
 def _readings(spark, base_dir):
@@ -196,6 +197,14 @@ def unacked_commands(spark: SparkSession, base_dir: str, timeout: int = 5) -> Da
     return late.select("cmd_id", "sensor_id", "ts", (F.col("ts") + F.lit(timeout)).alias("deadline"))
 
 
+def valve_level_response(spark: SparkSession, base_dir: str, span: int = 3600) -> DataFrame:
+    """Every valve command with the sensor's latest level within ``span`` seconds before and after it, and the change."""
+    readings = keyed_readings(_readings(spark, base_dir))
+    around = levels_around(read_table(spark, base_dir, "valve_commands"), readings, span)
+    return around.select("cmd_id", "sensor_id", "ts", "action", "amount", "level_before", "level_after",
+                         (F.col("level_after").cast("long") - F.col("level_before")).alias("change"))
+
+
 # Cyrillic letters that look like Latin ones, mapped to the Latin letter they imitate (lower case).
 LOOKALIKE_FROM = "авекмнорстухіѕ"
 LOOKALIKE_TO = "abekmhopctyxis"

@@ -6,7 +6,7 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import basic, io, lateness, running, topn, udfs, windows
+from tidewater.plans import basic, io, lateness, running, streams, topn, udfs, windows
 
 JOBS = {
     "window_top_n": topn.window_top_n,
@@ -86,4 +86,8 @@ JOBS = {
     "parity_late_rows": lateness.parity_late_rows,
     "arrival_delay_profile": lateness.arrival_delay_profile,
     "unregistered_sensors": basic.unregistered_sensors,
+    "valve_level_response": basic.valve_level_response,
+    "feed_readings_once": streams.feed_readings_once,
+    "sustained_alarms": streams.sustained_alarms,
+    "hourly_level_table": streams.hourly_level_table,
 }
