@@ -10,6 +10,7 @@ from tidewater.streaming import runner
 from tidewater.streaming.tables import BatchTable, new_arrivals, range_slot, remember_arrivals, touched_slots
 
 HOUR = 3600
+DAY = 24 * HOUR
 _READING = "struct<ts: bigint, seq: bigint, vc: int>"
 HOURS = f"id string, hour_ts long, n long, first {_READING}, last {_READING}, vc_min int, vc_max int, vc_sum long"
 
@@ -35,7 +36,7 @@ def keep_hours(spark: SparkSession, lines: DataFrame, out: str, available_now: b
                trigger_seconds: float = 2.0) -> DataFrame:
     """Parse a stream of reading lines (``seq, pt, gateway, line``) into the hourly table at ``out``; returns the table.
 
-    A micro-batch rewrites just the hours that its readings fall in. Lines
+    A micro-batch rewrites just the days that its readings fall in. Lines
     that do not parse go to ``<out>/quarantine`` with their error. Run again
     with the same ``out`` to go on after a stop.
     """
@@ -48,7 +49,7 @@ def keep_hours(spark: SparkSession, lines: DataFrame, out: str, available_now: b
         try:
             parsed.where("error IS NOT NULL").select("seq", "pt", "gateway", "line", "error") \
                 .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-            slot = range_slot(F.col("hour_ts"), HOUR)
+            slot = range_slot(F.col("hour_ts"), DAY)
             new = hours_of(parsed.where("error IS NULL")).persist()
             slots = touched_slots(new.select(slot))
             table.write(merged(new.unionByName(table.read(batch_id, slots))).select("*", slot), batch_id, replace=True, slots=slots)
