@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, canon, duck, spark_rows
 from tidewater.plans import sql, streams
+from tidewater.streaming import carried, parity
 
 ORDER = {"readings": "seq", "reading_lines": "seq", "feed_messages": "timestamp"}
 
@@ -36,3 +37,34 @@ def test_growing_table_gives_the_same_rows(spark, sf_small, tmp_path, name, tabl
     assert canon(spark_rows(rows)) == canon(duck(sf_small, sql.load(name)))
     again = getattr(streams, name)(spark, str(tmp_path), run=run)
     assert canon(spark_rows(again)) == canon(spark_rows(rows))
+
+
+def test_cuts_do_not_change_streamed_results(spark, sf_small):
+    rows = streams.stream_batch_parity(spark, sf_small, splits=(1, 3)).collect()
+    assert len(rows) == 6 and all((r.missing, r.extra) == (0, 0) and r.rows > 0 for r in rows)
+    assert len({(r.job, r.rows, r.total) for r in rows}) == 3
+
+
+def test_a_comparison_finds_missing_and_extra_rows(spark):
+    stored = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "x long, y string")
+    streamed = spark.createDataFrame([(1, "a"), (3, "c"), (3, "c")], "x long, y string")
+    assert tuple(parity.compared(streamed, stored, "x").first()) == (3, 7, 2, 2)
+
+
+def test_old_repeats_and_one_sensor_in_many_chunks(spark, tmp_path):
+    # made up for the test: one sensor, whose first arrivals come again after 30,000 others
+    schema = "seq long, id string, vc int"
+    levels = lambda low, high: spark.range(low, high).selectExpr("id * 1000 AS seq", "'s1' AS id", "CAST(id % 7 AS int) AS vc")
+    folder, out = str(tmp_path / "readings"), str(tmp_path / "sums")
+
+    def sums():
+        return carried.running_sums(spark, spark.readStream.schema(schema).parquet(folder), out, rows_per_chunk=1000)
+
+    levels(0, 30_000).write.parquet(folder)
+    sums()
+    levels(0, 5).union(levels(30_000, 31_000)).write.mode("append").parquet(folder)
+    rows = {r.seq: r.vc_sum for r in sums().collect()}
+    assert len(rows) == 31_000 and rows[30_999_000] == sum(i % 7 for i in range(31_000))
+    spark.createDataFrame([(1500, "s1", 1)], schema).write.mode("append").parquet(folder)
+    with pytest.raises(Exception, match="arrived after"):
+        sums()

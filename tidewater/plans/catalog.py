@@ -90,4 +90,5 @@ JOBS = {
     "feed_readings_once": streams.feed_readings_once,
     "sustained_alarms": streams.sustained_alarms,
     "hourly_level_table": streams.hourly_level_table,
+    "stream_batch_parity": streams.stream_batch_parity,
 }

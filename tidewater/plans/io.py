@@ -16,7 +16,7 @@ from tidewater.sinks import kafka as ksink
 from tidewater.sources import kafka as ksrc
 from tidewater.sources.ingest import feed_values_as_text, parse_feed_records
 from tidewater.sources.tables import arrivals, read_table, stream_table
-from tidewater.streaming import keyed, runner
+from tidewater.streaming import carried, runner
 
 READINGS_TOPIC = "water-levels"
 ALERTS_TOPIC = "water-level-alerts"
@@ -135,18 +135,16 @@ def jump_alerts_to_kafka(spark: SparkSession, base_dir: str, topic: str = ALERTS
                          run: str | None = None) -> DataFrame:
     """Streaming jump alerts as text messages ``id,seq,vc,previous`` for ``topic``.
 
-    The previous level per sensor lives in checkpointed state. Returns the
+    The previous level per sensor is carried between micro-batches. Returns the
     produced records (topic, value); :func:`tidewater.sinks.kafka.start_kafka_sink`
-    delivers the same frame to a broker.
+    delivers such a frame to a broker.
     """
     configure(spark)
     out = job_dir(spark, "jump_alerts_to_kafka", run)
-    alerts = keyed.jump_alerts(stream_table(spark, base_dir, "readings"), limit)
+    alerts = carried.jump_alerts(spark, stream_table(spark, base_dir, "readings"), out, limit)
     text = F.concat_ws(",", "id", F.col("seq").cast("string"), F.col("vc").cast("string"),
                        F.col("previous").cast("string"))
-    recs = ksink.records(alerts, topic, ksink.utf8(text))
-    runner.run_to_files(recs, f"{out}/records", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/records").select("topic", "value")
+    return ksink.records(alerts, topic, ksink.utf8(text)).select("topic", "value")
 
 
 def window_top_n_stream(spark: SparkSession, base_dir: str, n: int = 2, size: int = 10, slide: int = 5,

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.streaming.progress import OutOfOrderArrival
+from tidewater.streaming.tables import OutOfOrderArrival
 
 STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("blob", T.BinaryType())])
 

@@ -30,8 +30,8 @@ def trace_batch_writer(spark: SparkSession, out: str, delay: int = 3, size: int
     def write(batch: DataFrame, batch_id: int) -> None:
         last = progress.last_version(spark, state, batch_id)
         prev = progress.read(spark, state, last)
-        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts").dropDuplicates(["seq"])
-        rows = progress.unseen(spark, state, rows, prev["max_seq"], batch_id).persist()
+        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts")
+        rows = progress.unseen(spark, state, rows, batch_id)
         try:
             stats = rows.agg(F.max("ts").alias("t"), F.max("seq").alias("s"), F.min("seq").alias("lo"),
                              F.count(F.lit(1)).alias("c")).first()
@@ -87,8 +87,8 @@ def firings_batch_writer(spark: SparkSession, out: str, size: int = 10, lateness
     def write(batch: DataFrame, batch_id: int) -> None:
         last = progress.last_version(spark, state, batch_id)
         prev = progress.read(spark, state, last)
-        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc").dropDuplicates(["seq"])
-        rows = progress.unseen(spark, state, rows, prev["max_seq"], batch_id).persist()
+        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+        rows = progress.unseen(spark, state, rows, batch_id)
         try:
             stats = rows.agg(F.max("ts").alias("t"), F.max("seq").alias("s"), F.min("seq").alias("lo"),
                              F.count(F.lit(1)).alias("c")).first()
