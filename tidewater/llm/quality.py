@@ -117,21 +117,26 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> BoostedTr
             yield pa.RecordBatch.from_arrays([b["quality"], pa.array([statistics(t.as_py()) for t in b["text"]],
                                                                      pa.list_(pa.float64()))], names=["quality", "x"])
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("quality").cast("int"), utf8().alias("text"))
+    # at most ``sample`` rows, so the texts stay where they are
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), utf8().alias("text"))
     fitted = map_batches(rows, run, "quality int, x array<double>").collect()
     x = np.array([r["x"] for r in fitted]).reshape(-1, len(FEATURES))
     return BoostedTrees().fit(x, np.array([r["quality"] for r in fitted], float))
 
 
-def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``docs`` with ``quality_score`` between 0 and 1. A null text counts as empty; nothing but the text is read."""
+def score_quality(docs: DataFrame, model: BoostedTrees, name: str = "quality_score") -> DataFrame:
+    """``docs`` with a score between 0 and 1 in the new column ``name``.
+
+    A null text counts as empty; nothing but the text is read. Repeated rows
+    get the same score; an empty table gives no rows.
+    """
     def run(batches):
         for b in batches:
             x = np.array([statistics((t.as_py() or "").encode()) for t in b["text"]]).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(model.predict(x))], names=[*b.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(model.predict(x))], names=[*b.schema.names, name])
 
-    ddl = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    return map_batches(docs, run, f"{ddl}, quality_score double")
+    ddl = ", ".join(f"`{column}` {kind}" for column, kind in docs.dtypes)
+    return map_batches(docs, run, f"{ddl}, `{name}` double")
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
