@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, canon, duck, spark_rows
-from tidewater.plans import sql, streams
-from tidewater.streaming import carried, parity
+from tidewater.plans import sql, streams, udfs
+from tidewater.session import job_dir
+from tidewater.streaming import carried, parity, process
 
 ORDER = {"readings": "seq", "reading_lines": "seq", "feed_messages": "timestamp"}
 
@@ -68,3 +69,50 @@ def test_old_repeats_and_one_sensor_in_many_chunks(spark, tmp_path):
     spark.createDataFrame([(1500, "s1", 1)], schema).write.mode("append").parquet(folder)
     with pytest.raises(Exception, match="arrived after"):
         sums()
+
+
+def plain_sessions(rows, gap, delay):
+    """(id, start, end, n, vc_sum) of every session and the late seqs, one reading after the other."""
+    highest, open_ones, closed, late = None, [], [], []
+    for seq, sensor, ts, vc in sorted(rows):
+        wm = None if highest is None else highest * 1000 - delay * 1000 - 1
+        if wm is not None:
+            closed += [s for s in open_ones if wm >= s[2] * 1000 - 1]
+            open_ones = [s for s in open_ones if wm < s[2] * 1000 - 1]
+        mine = [s for s in open_ones if s[0] == sensor and s[1] <= ts + gap and s[2] >= ts]
+        if not mine and wm is not None and wm >= (ts + gap) * 1000 - 1:
+            late.append(seq)
+        else:
+            open_ones = [s for s in open_ones if s not in mine]
+            both = [*mine, (sensor, ts, ts + gap, 1, vc)]
+            open_ones.append((sensor, min(s[1] for s in both), max(s[2] for s in both), sum(s[3] for s in both), sum(s[4] for s in both)))
+        highest = ts if highest is None else max(highest, ts)
+    return closed + open_ones, late
+
+
+@pytest.mark.parametrize("gap, parts", [(5, 3), (600, 2)])
+def test_event_time_sessions_equal_a_plain_loop(spark, sf_small, tmp_path, gap, parts):
+    readings = spark.read.parquet(f"{sf_small}/readings.parquet").where("vc IS NOT NULL").select("seq", "id", "ts", "vc").distinct()
+    want, late = plain_sessions([tuple(r) for r in readings.collect()], gap, 3)
+    run = uuid.uuid4().hex
+    for _ in grow(spark, sf_small, str(tmp_path), "readings", parts):
+        found = streams.sessions_event_time(spark, str(tmp_path), gap=gap, run=run)
+    found = found.select("id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n", "vc_sum").collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+    stored = spark.read.parquet(job_dir(spark, "sessions_event_time", run) + "/late")
+    assert late and sorted(r.seq for r in stored.collect()) == sorted(late)
+
+
+def test_user_code_gives_the_same_rows_on_a_table_and_a_stream(spark, sf_small, tmp_path):
+    run = uuid.uuid4().hex
+    for _ in grow(spark, sf_small, str(tmp_path), "readings", 3):
+        streamed = streams.keyed_process_stream(spark, str(tmp_path), run=run)
+    assert canon(spark_rows(streamed)) == canon(spark_rows(udfs.keyed_process(spark, sf_small)))
+
+
+def test_a_silent_key_gets_its_timer(spark):
+    # made up for the test: s1 reports once, s2 goes on
+    rows = spark.createDataFrame([(1, "s1", 0, 5, 0, 0)] + [(i, "s2", i, 5, i * 1000, i * 1000) for i in range(2, 30)],
+                                 "seq long, id string, ts long, vc int, et_ms long, pt_ms long")
+    found = process.process_table(rows, "id", udfs.LevelWatch, udfs.KEYED_PROCESS_SCHEMA, 3000).where("id = 's1'")
+    assert sorted((r.kind, r.t_ms) for r in found.collect()) == [("deadline", 5000), ("quiet", 5000)]

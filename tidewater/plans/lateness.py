@@ -112,7 +112,7 @@ def timer_event_time(spark: SparkSession, base_dir: str, after: int = 5, delay:
 def _channel_progress(spark, base_dir, idle, width=None):
     configure(spark)
     lines = read_table(spark, base_dir, "number_lines").select("seq", "pt", "channel", "line")
-    channels = sorted(r[0] for r in lines.select("channel").where(F.col("channel").isNotNull()).distinct().collect())
+    channels = sorted(r[0] for r in lines.select("channel").where(F.col("channel").isNotNull()).distinct().collect()) or [0]
     if width is None:
         width = chunk_width(lines.select("seq"), "seq", min_chunks=spark.sparkContext.defaultParallelism)
     nums = parse_number_lines(lines).where(F.col("error").isNull()).drop("error")

@@ -17,6 +17,7 @@ from tidewater.functions import udfs
 from tidewater.plans.basic import valid_numbers
 from tidewater.session import configure
 from tidewater.sources.tables import arrivals, keyed_readings, read_table
+from tidewater.streaming.process import process_table
 
 
 def _id(p: pd.DataFrame) -> pd.Series:
@@ -112,9 +113,11 @@ KEYED_PROCESS_SCHEMA = T.StructType([
 
 def keyed_process(spark: SparkSession, base_dir: str, processor_factory: Callable[[], udfs.KeyedProcessor] = LevelWatch,
                   out_schema: T.StructType = KEYED_PROCESS_SCHEMA, delay_ms: int = 3000) -> DataFrame:
-    """Arbitrary user code per sensor with its own state and timers, over each sensor's readings in seq order."""
+    """Arbitrary user code per sensor with its own state and timers, over each sensor's readings in seq order.
+
+    ``streams.keyed_process_stream`` gives the same rows from a stream.
+    """
     configure(spark)
     r = keyed_readings(read_table(spark, base_dir, "readings"), "pt")
     r = r.withColumn("et_ms", F.col("ts") * 1000).withColumn("pt_ms", F.unix_millis("pt")).drop("pt")
-    return udfs.run_keyed(r, "id", "seq", processor_factory, out_schema, event_col="et_ms", arrival_col="pt_ms",
-                          delay=delay_ms)
+    return process_table(r, "id", processor_factory, out_schema, delay_ms)
