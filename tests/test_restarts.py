@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, canon, duck, spark_rows
-from tidewater.plans import sql, streams, udfs
+from tidewater.plans import io, sql, streams, udfs
 from tidewater.session import job_dir
-from tidewater.streaming import carried, parity, process
+from tidewater.streaming import carried, parity, process, rolled
 
 ORDER = {"readings": "seq", "reading_lines": "seq", "feed_messages": "timestamp"}
 
@@ -116,3 +116,49 @@ def test_a_silent_key_gets_its_timer(spark):
                                  "seq long, id string, ts long, vc int, et_ms long, pt_ms long")
     found = process.process_table(rows, "id", udfs.LevelWatch, udfs.KEYED_PROCESS_SCHEMA, 3000).where("id = 's1'")
     assert sorted((r.kind, r.t_ms) for r in found.collect()) == [("deadline", 5000), ("quiet", 5000)]
+
+
+@pytest.mark.parametrize("age", [3600, 0])
+def test_rolled_files_hold_each_line_once_after_a_failure(spark, sf_small, tmp_path, monkeypatch, age):
+    run, finish, left = uuid.uuid4().hex, rolled._show, [1]
+
+    def failing(*args):
+        # made up for the test: the second part of the input stops before its files are moved
+        left[0] -= 1
+        if left[0] == -1:
+            raise OSError("stopped here")
+        finish(*args)
+
+    monkeypatch.setattr(rolled, "_show", failing)
+    write = lambda: streams.readings_to_rolled_files(spark, str(tmp_path), suffix=".txt", size=100, age_seconds=age, run=run)
+    steps = grow(spark, sf_small, str(tmp_path), "readings", 3)
+    for _ in steps:
+        try:
+            rows = write()
+        except Exception as e:
+            assert "stopped here" in str(e)
+            rows = write()
+    found = [tuple(r) for r in rows.collect()]
+    want = io.sink_bucketed_files(spark, sf_small).select("bucket", "line").collect()
+    assert sorted((b, line) for b, _, line in found) == sorted(map(tuple, want))
+    sizes: dict = {}
+    for bucket, file, line in found:
+        assert file.startswith("readings") and file.endswith(".txt")
+        sizes.setdefault((bucket, file), []).append(len(line.encode()) + 1)
+    assert all(sum(s) - max(s) < 100 for s in sizes.values())
+    assert age == 0 or any(sum(s) >= 100 for s in sizes.values())
+
+
+def test_open_parts_wait_for_more_lines(spark, tmp_path):
+    schema = "seq long, bucket string, line string"
+    lines = lambda low, high: spark.range(low, high).selectExpr("id AS seq", "'2026-06-01 00' AS bucket", "CAST(id AS string) AS line")
+
+    def write(end):
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "lines"))
+        return rolled.write_rolled(spark, stream, str(tmp_path / "out"), rolled.Rolling(size=50, age_seconds=3600), end_of_input=end)
+
+    lines(10, 14).write.parquet(str(tmp_path / "lines"))
+    assert write(False).count() == 0
+    lines(14, 35).coalesce(1).write.mode("append").parquet(str(tmp_path / "lines"))
+    assert sorted(r.line for r in write(False).collect()) == [str(i) for i in range(10, 27)]
+    assert write(True).count() == 25 and write(True).select("file").distinct().count() == 2

@@ -90,6 +90,7 @@ JOBS = {
     "feed_readings_once": streams.feed_readings_once,
     "sustained_alarms": streams.sustained_alarms,
     "hourly_level_table": streams.hourly_level_table,
+    "readings_to_rolled_files": streams.readings_to_rolled_files,
     "sessions_event_time": streams.sessions_event_time,
     "keyed_process_stream": streams.keyed_process_stream,
     "stream_batch_parity": streams.stream_batch_parity,
