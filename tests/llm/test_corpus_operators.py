@@ -291,7 +291,7 @@ def test_streaming_pieces_are_the_best_split(spark, texts):
     score = lambda ids: sum(codec._pieces[p][1] if (p := by_id.get(i)) else codec._unknown for i in ids)
     by_id = {i: piece for piece, (i, _) in codec._pieces.items()}
     for text in ("abcdeab", "hello world", " the theory", "aaaaaaaaaaaaaaaaaaaa"):
-        plain = text.replace(" ", unigram_pieces.SPACE)
+        plain = unigram_pieces.SPACE + text.replace(" ", unigram_pieces.SPACE)
         best = [0.0] + [-np.inf] * len(plain)
         for end in range(1, len(plain) + 1):
             for start in range(end):
@@ -302,6 +302,18 @@ def test_streaming_pieces_are_the_best_split(spark, texts):
     assert len(rows) == len(texts) and all(r.restored for r in rows)
 
 
+def test_long_runs_are_handed_on_and_need_no_more_pieces_than_the_model(texts):
+    import sentencepiece
+
+    path = tokenizer_path("piece_bpe_32k.model")
+    codec, model = unigram_pieces.PieceCodec(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    for run in ("a" * 20_000, "ab" * 9000, "the" * 7000, "-=" * 8000, unigram_pieces.SPACE * 5000):
+        parts = list(codec.stream(run))
+        assert max(map(len, parts)) <= 4 * codec._longest and [i for p in parts for i in p] == codec._encode_unit(run)
+    for text in filter(None, texts.values()):
+        assert len(codec.encode(text)) <= len(model.encode(text))
+
+
 def test_empty_tables_give_no_rows(spark):
     none = frame(spark, {0: "a"}).where("doc_id > 5")
     path = tokenizer_path("byte_bpe_50k.json")

@@ -1,9 +1,14 @@
 """Subword pieces by streaming Viterbi: the best-scoring split of a text of any length in bounded memory.
 
-The encoder reads a piece vocabulary with scores from a SentencePiece model.
-It keeps a window of back-pointers no longer than the longest piece. As soon as
-every path that can still win runs through one boundary, the pieces before it
-are final and are handed on.
+The encoder reads a piece vocabulary with scores from a SentencePiece model and
+keeps back-pointers for a window of the text. As soon as every path that can
+still win runs through one boundary, the pieces before it are final and are
+handed on. Paths mostly meet at the next word; within a long run without a
+word's end they are followed back, every so often, to where they meet.
+
+The scores of a merge-based (BPE) model are ranks of merges, which cannot be
+added up like log-probabilities. There the split with the fewest pieces wins,
+and ranks decide between equally short ones.
 """
 
 from __future__ import annotations
@@ -23,7 +28,9 @@ from tidewater.llm.tokens import tokenizer_path
 SPACE = "▁"  # how pieces write a space
 _CACHED_CHARS, _CACHED_UNITS = 64, 500_000
 # What a character outside the vocabulary costs beyond the worst piece; it is written as bytes.
-_UNKNOWN_COST = 10.0
+_UNKNOWN_COST = 10
+# What each piece costs under a model whose scores are ranks: more than the ranks of a long window add up to. Sums stay exact.
+_PER_PIECE = 2.0**32
 
 
 class PieceCodec:
@@ -37,6 +44,12 @@ class PieceCodec:
         self._bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         special = [i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)]
         self._pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in set(ids) - set(special)}
+        scores = [score for _, score in self._pieces.values()]
+        self._by_rank = all(score == int(score) for score in scores)
+        if self._by_rank:
+            self._pieces = {piece: (i, score - _PER_PIECE) for piece, (i, score) in self._pieces.items()}
+        # such a model reads every text as if a space stood before it
+        self._leading_space = model.encode("a", out_type=str)[0].startswith(SPACE)
         self._texts = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self._pieces.items()}
         self._texts |= {i: bytes([b]) for b, i in self._bytes.items()}
         self._longest = max(map(len, self._pieces))
@@ -57,17 +70,18 @@ class PieceCodec:
 
     def _as_bytes(self, char: str) -> tuple[float, list[int]]:
         """Score and ids of a character that is not a piece."""
-        return self._unknown, [self._bytes[b] for b in char.replace(SPACE, " ").encode()]
+        ids = [self._bytes[b] for b in char.replace(SPACE, " ").encode()]
+        return self._unknown - self._by_rank * (len(ids) - 1) * _PER_PIECE, ids
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """Yield ids of the best split, in order, each part as soon as no later text can change it.
 
-        Of splits with equal scores the one whose last piece is longest wins.
+        Of splits with equal scores the one whose last piece is shortest wins.
         """
         tree, longest, worst = self._tree, self._longest, -math.inf
         best = {0: 0.0}  # boundary -> score, for boundaries that a later piece can start from
         back: dict[int, tuple[int, list[int]]] = {}  # boundary -> (boundary before, ids between)
-        done = 0
+        done, look = 0, 2 * longest
         for start in range(len(text)):
             score = best.pop(start)
             below = tree
@@ -78,14 +92,31 @@ class PieceCodec:
                         break
                     node = {}, *self._as_bytes(char)
                 below, value, ids = node
-                if ids and score + value > best.get(end, worst):
+                if ids and score + value >= best.get(end, worst):
                     best[end], back[end] = score + value, (start, ids)
             if len(best) == 1:  # all surviving paths meet at the next boundary
                 (end,) = best
                 best[end] = 0.0
                 yield self._path(back, done, end)
                 back.clear()
-                done = end
+                done, look = end, end + 2 * longest
+            elif start >= look:
+                met = self._meeting(back, best)
+                if met > done:
+                    yield self._path(back, done, met)
+                    back = {end: step for end, step in back.items() if end > met}
+                    done = met
+                look = start + 2 * longest
+
+    @staticmethod
+    def _meeting(back: dict, ends) -> int:
+        """The last boundary that the paths to all ``ends`` run through."""
+        ends = set(ends)
+        while len(ends) > 1:
+            last = max(ends)
+            ends.remove(last)
+            ends.add(back[last][0])
+        return ends.pop()
 
     @staticmethod
     def _path(back: dict, start: int, end: int) -> list[int]:
@@ -112,7 +143,7 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; words that occurred before come from a bounded cache."""
-        escaped = text.replace(" ", SPACE)
+        escaped = SPACE * (self._leading_space and text != "") + text.replace(" ", SPACE)
         if not self._spaces_lead or SPACE in text or SPACE * 2 in escaped:
             return [i for part in self.stream(escaped) for i in part]
         first, *rest = escaped.split(SPACE)
@@ -123,7 +154,8 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` encode."""
-        return b"".join(map(self._texts.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self._texts.__getitem__, ids)).decode("utf-8", "replace")
+        return text[1:] if self._leading_space else text
 
 
 @lru_cache(maxsize=1)
