@@ -85,15 +85,21 @@ class PieceCodec:
         for start in range(len(text)):
             score = best.pop(start)
             below = tree
-            for end, char in enumerate(text[start:start + longest], start + 1):
+            known, end = best.get, start
+            for char in text[start:start + longest]:
+                end += 1
                 node = below.get(char)
                 if node is None:
                     if below is not tree:
                         break
                     node = {}, *self._as_bytes(char)
                 below, value, ids = node
-                if ids and score + value >= best.get(end, worst):
-                    best[end], back[end] = score + value, (start, ids)
+                if ids:
+                    value += score
+                    if value >= known(end, worst):
+                        best[end], back[end] = value, (start, ids)
+                if not below:
+                    break
             if len(best) == 1:  # all surviving paths meet at the next boundary
                 (end,) = best
                 best[end] = 0.0
@@ -131,8 +137,11 @@ class PieceCodec:
             return [i for part in self.stream(unit) for i in part]
         ids = self._units.get(unit)
         if ids is None:
-            cuts = [n for n, pair in enumerate(zip(unit, unit[1:]), 1) if pair not in self._joined]
-            if cuts:
+            whole = self._pieces.get(unit) if self._by_rank else None
+            cuts = [] if whole else [n for n, pair in enumerate(zip(unit, unit[1:]), 1) if pair not in self._joined]
+            if whole:  # no split has fewer pieces
+                ids = [whole[0]]
+            elif cuts:
                 ids = [i for s, e in zip([0, *cuts], [*cuts, len(unit)]) for i in self._encode_unit(unit[s:e])]
             else:
                 ids = [i for part in self.stream(unit) for i in part]
@@ -147,9 +156,10 @@ class PieceCodec:
         if not self._spaces_lead or SPACE in text or SPACE * 2 in escaped:
             return [i for part in self.stream(escaped) for i in part]
         first, *rest = escaped.split(SPACE)
-        out = list(self._encode_unit(first))
+        out, known = list(self._encode_unit(first)), self._units
         for word in rest:
-            out += self._encode_unit(SPACE + word)
+            unit = SPACE + word
+            out += known.get(unit) or self._encode_unit(unit)
         return out
 
     def decode(self, ids: list[int]) -> str:
