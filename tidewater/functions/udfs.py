@@ -212,9 +212,9 @@ class KeyedProcessor:
 
     Override :meth:`process` (called per row) and optionally :meth:`on_timer`.
     ``state`` is a dict private to the key. Timers are registered through
-    ``timers.event(t)`` (fires when the key's event-time progress minus the
-    runner's delay reaches ``t``) and ``timers.arrival(t)`` (fires when a later
-    row of the key arrives at or after ``t``); equal timers collapse.
+    ``timers.event(t)`` (fires when the watermark of all keys reaches ``t``) and
+    ``timers.arrival(t)`` (fires when a row of any key arrives at or after
+    ``t``); equal timers collapse. :mod:`tidewater.streaming.process` runs it.
     """
 
     def process(self, key: Any, row: dict, state: dict, timers: "Timers") -> Iterable[dict]:
@@ -246,41 +246,3 @@ class Timers:
         for item in sorted(out, key=lambda x: (x[1], x[0])):
             self.pending.pop(item, None)
         return sorted(out, key=lambda x: (x[1], x[0]))
-
-
-def run_keyed(df: DataFrame, key: str, order: str, processor_factory: Callable[[], KeyedProcessor],
-              out_schema: T.StructType, event_col: str | None = None, arrival_col: str | None = None,
-              delay: Any = 0) -> DataFrame:
-    """Run a :class:`KeyedProcessor` over each key's rows in ``order``.
-
-    Rows are hash-partitioned by key and sorted within partitions, then
-    streamed batch by batch through the processor, so memory holds one key's
-    state, not its rows. Timers are checked after each row, against that key's
-    own event-time progress (``max(event_col) - delay``) and arrival time.
-    """
-    in_schema = df.schema
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc = processor_factory()
-        cur_key, state, timers, progress = object(), {}, Timers(), None
-        out: list[dict] = []
-        for pdf in batches:
-            pdf = _nullable(pdf, in_schema)
-            for row in pdf.to_dict("records"):
-                k = row[key]
-                if k != cur_key:
-                    cur_key, state, timers, progress = k, {}, Timers(), None
-                out.extend(proc.process(k, row, state, timers))
-                if event_col is not None and row[event_col] is not None:
-                    et = row[event_col] - delay
-                    progress = et if progress is None or et > progress else progress
-                now = row[arrival_col] if arrival_col else None
-                for kind, t in timers.due(progress, now):
-                    out.extend(proc.on_timer(k, kind, t, state, timers))
-            if out:
-                yield _frame(out, out_schema)
-                out = []
-
-    ordered = df.repartition(key).sortWithinPartitions(key, order)
-    return ordered.mapInPandas(run, out_schema)
-
