@@ -13,7 +13,6 @@ and ranks decide between equally short ones.
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -78,14 +77,13 @@ class PieceCodec:
 
         Of splits with equal scores the one whose last piece is shortest wins.
         """
-        tree, longest, worst = self._tree, self._longest, -math.inf
-        best = {0: 0.0}  # boundary -> score, for boundaries that a later piece can start from
-        back: dict[int, tuple[int, list[int]]] = {}  # boundary -> (boundary before, ids between)
-        done, look = 0, 2 * longest
+        tree, longest = self._tree, self._longest
+        reached = {0: (0.0, 0, [])}  # boundary -> best score, boundary before, ids between
+        known = reached.get
+        done = farthest = 0
+        look = 2 * longest
         for start in range(len(text)):
-            score = best.pop(start)
-            below = tree
-            known, end = best.get, start
+            score, below, end = reached[start][0], tree, start
             for char in text[start:start + longest]:
                 end += 1
                 node = below.get(char)
@@ -96,39 +94,42 @@ class PieceCodec:
                 below, value, ids = node
                 if ids:
                     value += score
-                    if value >= known(end, worst):
-                        best[end], back[end] = value, (start, ids)
+                    held = known(end)
+                    if held is None or value >= held[0]:
+                        reached[end] = value, start, ids
+                        if end > farthest:
+                            farthest = end
                 if not below:
                     break
-            if len(best) == 1:  # all surviving paths meet at the next boundary
-                (end,) = best
-                best[end] = 0.0
-                yield self._path(back, done, end)
-                back.clear()
-                done, look = end, end + 2 * longest
+            if farthest == start + 1:  # all surviving paths meet at the next boundary
+                yield self._path(reached, done, farthest)
+                reached.clear()
+                reached[farthest] = 0.0, farthest, []
+                done, look = farthest, farthest + 2 * longest
             elif start >= look:
-                met = self._meeting(back, best)
+                met = self._meeting(reached, [end for end in reached if end > start])
                 if met > done:
-                    yield self._path(back, done, met)
-                    back = {end: step for end, step in back.items() if end > met}
+                    yield self._path(reached, done, met)
+                    for end in [end for end in reached if end < met]:
+                        del reached[end]
                     done = met
                 look = start + 2 * longest
 
     @staticmethod
-    def _meeting(back: dict, ends) -> int:
+    def _meeting(reached: dict, ends) -> int:
         """The last boundary that the paths to all ``ends`` run through."""
         ends = set(ends)
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
-            ends.add(back[last][0])
+            ends.add(reached[last][1])
         return ends.pop()
 
     @staticmethod
-    def _path(back: dict, start: int, end: int) -> list[int]:
+    def _path(reached: dict, start: int, end: int) -> list[int]:
         parts = []
         while end > start:
-            end, ids = back[end]
+            _, end, ids = reached[end]
             parts.append(ids)
         return [i for ids in reversed(parts) for i in ids]
 
