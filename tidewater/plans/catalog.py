@@ -6,7 +6,7 @@ The command line runner and the tests look jobs up here.
 
 from __future__ import annotations
 
-from tidewater.plans import basic, io, lateness, running, streams, topn, udfs, windows
+from tidewater.plans import basic, io, lateness, reports, running, streams, topn, udfs, windows
 
 JOBS = {
     "window_top_n": topn.window_top_n,
@@ -94,4 +94,9 @@ JOBS = {
     "sessions_event_time": streams.sessions_event_time,
     "keyed_process_stream": streams.keyed_process_stream,
     "stream_batch_parity": streams.stream_batch_parity,
+    "valve_command_status": streams.valve_command_status,
+    "daily_level_report": reports.daily_level_report,
+    "site_flood_periods": reports.site_flood_periods,
+    "outlier_readings": reports.outlier_readings,
+    "level_forecast": reports.level_forecast,
 }
