@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches, canon, duck, spark_rows
 from tidewater.plans import io, sql, streams, udfs
 from tidewater.session import job_dir
-from tidewater.streaming import carried, parity, process, rolled
+from tidewater.streaming import carried, parity, process, publish, rolled
 
 ORDER = {"readings": "seq", "reading_lines": "seq", "feed_messages": "timestamp"}
 
@@ -71,6 +71,22 @@ def test_old_repeats_and_one_sensor_in_many_chunks(spark, tmp_path):
         sums()
 
 
+def test_arrivals_in_any_order_are_published_once(spark, tmp_path):
+    # made up for the test: the second landing repeats old arrivals and brings ones that come before them
+    folder, out, delivered = str(tmp_path / "lines"), str(tmp_path / "out"), []
+
+    def publish_all():
+        stream = spark.readStream.schema("seq long, line string").parquet(folder)
+        return publish.publish_once(spark, stream, lambda rows: rows.select("seq", F.upper("line").alias("value")), out,
+                                    deliver=lambda records: delivered.extend(r.seq for r in records.collect()))
+
+    for numbers in ([3_000_000, 5, 5, 7], [5, 6, 3_000_000, 1], []):
+        spark.createDataFrame([(n, f"line {n}") for n in numbers], "seq long, line string").write.mode("append").parquet(folder)
+        rows = publish_all().collect()
+    assert sorted(map(tuple, rows)) == [(n, f"LINE {n}") for n in (1, 5, 6, 7, 3_000_000)]
+    assert sorted(delivered) == [1, 5, 6, 7, 3_000_000]
+
+
 def plain_sessions(rows, gap, delay):
     """(id, start, end, n, vc_sum) of every session and the late seqs, one reading after the other."""
     highest, open_ones, closed, late = None, [], [], []

@@ -16,7 +16,7 @@ from tidewater.sinks import kafka as ksink
 from tidewater.sources import kafka as ksrc
 from tidewater.sources.ingest import feed_values_as_text, parse_feed_records
 from tidewater.sources.tables import arrivals, read_table, stream_table
-from tidewater.streaming import carried, runner
+from tidewater.streaming import carried, publish, runner
 
 READINGS_TOPIC = "water-levels"
 ALERTS_TOPIC = "water-level-alerts"
@@ -59,19 +59,16 @@ def sink_rolling_files(spark: SparkSession, base_dir: str, out: str | None = Non
 
 
 def _publish_lines(spark, base_dir, job, topic, key, run):
-    configure(spark)
-    out = job_dir(spark, job, run)
-    # a line stored twice is one message; the query's state holds the seq values already published
-    lines = stream_table(spark, base_dir, "reading_lines").select("seq", "line").dropDuplicates(["seq"])
-    runner.run_to_files(ksink.records(lines, topic, ksink.utf8("line"), key=key), f"{out}/records", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/records")
+    out = job_dir(configure(spark), job, run)
+    lines = stream_table(spark, base_dir, "reading_lines").select("seq", "line")
+    return publish.publish_once(spark, lines, lambda rows: ksink.records(rows, topic, ksink.utf8("line"), key=key), out)
 
 
 def sink_kafka(spark: SparkSession, base_dir: str, topic: str = READINGS_TOPIC, run: str | None = None) -> DataFrame:
     """Every distinct raw reading line as a message value (no key) for ``topic``: the produced records.
 
     A checkpointed stream produces them, each with its ``seq`` in a header, into
-    record files; :func:`tidewater.sinks.kafka.start_kafka_sink` delivers the same frame to a broker.
+    record files; :func:`tidewater.streaming.publish.publish_once` can hand them to a broker as well.
     """
     return _publish_lines(spark, base_dir, "sink_kafka", topic, None, run).select("topic", "value")
 
