@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tidewater.streaming import runner
 from tidewater.streaming.tables import BatchTable, range_slot, read_batches, touched_slots
 
-# Neighbouring ``seq`` values that share a slot of the published ones.
-SEQS_PER_SLOT = 1_000_000
-
 
 def publish_once(spark: SparkSession, arrivals: DataFrame, to_records: Callable[[DataFrame], DataFrame], out: str,
                  deliver: Callable[[DataFrame], None] | None = None, available_now: bool = True,
@@ -29,7 +26,12 @@ def publish_once(spark: SparkSession, arrivals: DataFrame, to_records: Callable[
     schema = to_records(arrivals).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("slot", range_slot(F.col("seq"), SEQS_PER_SLOT)).persist()
+        # the first batch sets how wide a slot is: an eighth of its own range
+        width = published.facts(batch_id).get("width")
+        if width is None:
+            low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+            width = None if high is None else (high - low) // 8 + 1
+        rows = batch.distinct().withColumn("slot", range_slot(F.col("seq"), width or 1)).persist()
         try:
             known = published.read(batch_id, touched_slots(rows))
             new = rows.join(known, "seq", "left_anti")
@@ -38,7 +40,7 @@ def publish_once(spark: SparkSession, arrivals: DataFrame, to_records: Callable[
             records.write.mode("overwrite").parquet(folder)
             if deliver:
                 deliver(spark.read.schema(records.schema).parquet(folder))
-            published.write(new.select("seq", "slot"), batch_id)
+            published.write(new.select("seq", "slot"), batch_id, facts={"width": width})
         finally:
             rows.unpersist()
 
