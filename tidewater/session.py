@@ -7,6 +7,7 @@ runtime SQL confs, so they apply to a shared session without a restart.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -24,6 +25,16 @@ _RUNTIME_CONFS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# The most bytes one task takes on: of table files, and of a shuffle. A task that aggregates or sorts readings
+# needs up to 20 times that in memory. Lower settings of the session stay.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# A shuffle starts with one partition for so many bytes of the table; small ones are joined up to the size above.
+_TABLE_BYTES_PER_PARTITION = 4 << 20
 
 _SHIPPED: set[str] = set()
 
@@ -60,10 +71,31 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in _RUNTIME_CONFS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, most in _TASK_BYTES.items():
+        if _bytes(spark.conf.get(key)) > most:
+            spark.conf.set(key, str(most))
     ship_package(spark)
     return spark
 
 
+def _bytes(size: str) -> int:
+    """Bytes of a setting such as ``64MB``, ``16m`` or ``1024``."""
+    number, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) << _UNITS[unit]
+
+
+def fit_partitions(spark: SparkSession, path: str) -> None:
+    """Let shuffles start with enough partitions for the table at ``path``, so that a task's share stays the same as it grows.
+
+    The number is only ever raised: jobs on smaller tables join small partitions up.
+    """
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    size = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(table).getLength()
+    now = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if size > now * _TABLE_BYTES_PER_PARTITION:
+        spark.conf.set(_INITIAL_PARTITIONS, str(-(-size // _TABLE_BYTES_PER_PARTITION)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 

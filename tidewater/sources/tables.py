@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import table_path
+from tidewater.session import fit_partitions, table_path
 
 READING_COLUMNS = ("seq", "id", "ts", "vc", "pt")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` from ``base_dir`` (``<base_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    fit_partitions(spark, path)
+    return spark.read.parquet(path)
 
 
 def arrivals(df: DataFrame, *columns: str, seq: str = "seq") -> DataFrame:
@@ -48,6 +50,7 @@ def keyed_readings(readings: DataFrame, *extra: str) -> DataFrame:
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``base_dir`` read as a file stream (its files in landing order)."""
     path = table_path(base_dir, name)
+    fit_partitions(spark, path)
     r = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
