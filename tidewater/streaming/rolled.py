@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidewater.sinks.fs import qualified, resolve
-from tidewater.sources.files import relative_to
 from tidewater.streaming import runner
 from tidewater.streaming.tables import SLOT, BatchTable, new_arrivals, remember_arrivals
 
@@ -47,8 +46,7 @@ def _write_parts(lines: DataFrame, folder: str, name: str, rolling: Rolling, now
     """
     schema = to_arrow_schema(StructType.fromDDL(PARTS))
 
-    def old(opened: int, now: int | None) -> bool:
-        return now is None or opened + rolling.age_seconds * 1000 <= now
+    age_ms = rolling.age_seconds * 1000
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -57,47 +55,59 @@ def _write_parts(lines: DataFrame, folder: str, name: str, rolling: Rolling, now
         filesystem.create_dir(root, recursive=True)
         writer, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
-        def close(now) -> list[dict]:
+        def close() -> list[dict]:
             nonlocal number, held, size
             rows, full = held, size >= rolling.size
             held, size = [], 0
-            if not rows or not (full or old(rows[0]["opened_ms"], now)):
-                return rows
+            if not rows:
+                return []
+            bucket, _, _, opened = rows[0]
+            if not (full or now_ms is None or opened + age_ms <= now_ms):
+                return [dict(zip(("bucket", "seq", "line", "opened_ms"), r)) for r in rows]
             file = f"{rolling.prefix}-{name}-{writer}-{number}{rolling.suffix}"
             number += 1
             with filesystem.open_output_stream(f"{root}/{file}") as out:
-                out.write("".join(r["line"] + "\n" for r in rows).encode())
-            return [{"bucket": rows[0]["bucket"], "file": file, "written": f"{folder}/{file}"}]
+                out.write("".join([r[2] + "\n" for r in rows]).encode())
+            return [{"bucket": bucket, "file": file, "written": f"{folder}/{file}"}]
 
         for batch in batches:
             done: list[dict] = []
-            for row in batch.to_pylist():
-                if held and (row["bucket"] != held[0]["bucket"] or old(held[0]["opened_ms"], row["opened_ms"])):
-                    done += close(now_ms)
+            for row in zip(*[batch.column(c).to_pylist() for c in ("bucket", "seq", "line", "opened_ms")]):
+                if held and (row[0] != held[0][0] or held[0][3] + age_ms <= row[3]):
+                    done += close()
                 held.append(row)
-                size += len(row["line"].encode()) + 1
+                size += len(row[2].encode()) + 1
                 if size >= rolling.size:
-                    done += close(now_ms)
+                    done += close()
             yield pa.RecordBatch.from_pylist(done, schema)
-        yield pa.RecordBatch.from_pylist(close(now_ms), schema)
+        yield pa.RecordBatch.from_pylist(close(), schema)
 
     ordered = lines.repartitionByRange("bucket", "seq").sortWithinPartitions("bucket", "seq")
     return ordered.mapInArrow(run, PARTS)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """One row per small file, dealt over all cores: a list of very many files is itself only a small table."""
+    return files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, "bucket", "file")
+
+
 def _show(parts: BatchTable, root: str) -> None:
     """Move the parts listed last to their folders, as far as that is not done yet."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, target = resolve(root)
+        made: set[str] = set()
         for batch in batches:
             for row in batch.to_pylist():
-                filesystem, written = resolve(row["written"])
+                _, written = resolve(row["written"])
                 if filesystem.get_file_info(written).type == pafs.FileType.File:
-                    _, target = resolve(f"{root}/{row['bucket']}")
-                    filesystem.create_dir(target, recursive=True)
-                    filesystem.move(written, f"{target}/{row['file']}")
+                    folder = f"{target}/{row['bucket']}"
+                    if folder not in made:
+                        filesystem.create_dir(folder, recursive=True)
+                        made.add(folder)
+                    filesystem.move(written, f"{folder}/{row['file']}")
             yield batch.slice(0, 0)
 
-    parts.read().where("file IS NOT NULL").select("bucket", "file", "written") \
+    _spread(parts.read().where("file IS NOT NULL").select("bucket", "file", "written")) \
         .mapInArrow(run, "bucket string, file string, written string").count()
 
 
@@ -141,11 +151,35 @@ def write_rolled(spark: SparkSession, lines: DataFrame, out: str, rolling: Rolli
 
 
 def read_rolled(spark: SparkSession, root: str, rolling: Rolling = Rolling()) -> DataFrame:
-    """The lines of all finished parts below ``root``: ``bucket, file, line``."""
+    """The lines of all finished parts below ``root``: ``bucket, file, line``.
+
+    The hour folders are listed in tasks, and every task reads many of the small files.
+    """
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = resolve(root)
+        for batch in batches:
+            for bucket in batch.column(0).to_pylist():
+                found = [f.base_name for f in filesystem.get_file_info(pafs.FileSelector(f"{path}/{bucket}"))]
+                files = [f for f in found if f.startswith(rolling.prefix) and f.endswith(rolling.suffix)]
+                yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(files), pa.string()), pa.array(files, pa.string())],
+                                                 ["bucket", "file"])
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = resolve(root)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                columns: tuple[list, list, list] = ([], [], [])
+                for row in batch.slice(start, 1000).to_pylist():
+                    with filesystem.open_input_stream(f"{path}/{row['bucket']}/{row['file']}") as file:
+                        text = file.read().decode().removesuffix("\n").split("\n")
+                    for column, values in zip(columns, ([row["bucket"]] * len(text), [row["file"]] * len(text), text)):
+                        column.extend(values)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["bucket", "file", "line"])
+
     resolved, path = resolve(root)
-    if resolved.get_file_info(path).type == pafs.FileType.NotFound:
+    found = resolved.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    hours = [(f.base_name,) for f in found if f.type == pafs.FileType.Directory and not f.base_name.startswith(".")]
+    if not hours:
         return spark.createDataFrame([], "bucket string, file string, line string")
-    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n") \
-        .option("pathGlobFilter", f"{rolling.prefix}*{rolling.suffix}").text(root)
-    place = F.split(relative_to(F.col("_metadata.file_path"), root), "/")
-    return text.select(place[0].alias("bucket"), place[1].alias("file"), F.col("value").alias("line"))
+    files = spark.createDataFrame(hours, "bucket string").mapInArrow(names, "bucket string, file string")
+    return _spread(files).mapInArrow(lines, "bucket string, file string, line string")
