@@ -52,6 +52,20 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     assert {r.doc_id: r.start for r in some.collect()} == {r.doc_id: r.start for r in rows if r.doc_id in (5, 97)}
 
 
+def test_reading_token_files_moves_no_ids(spark, texts, tmp_path):
+    token_files.write_token_files(frame(spark, texts), str(tmp_path / "ids"), tokenizer_path("word_bpe_49k.json"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the files were large
+    try:
+        rows = token_files.read_token_files(spark, str(tmp_path / "ids"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == len(texts)
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_fast_encoder_equals_the_library():
     rng = random.Random(1)
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):

@@ -81,7 +81,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     before = F.coalesce(F.sum("size").over(W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     if doc_ids is not None:
         rows = rows.where(F.col("doc_id").isin(doc_ids))
-    return (rows.join(sizes.select("file", before.alias("before")), "file")
+    # each executor gets the few sizes, so the ids stay where they are read
+    return (rows.join(F.broadcast(sizes.select("file", before.alias("before"))), "file")
                 .select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"))
 
 
