@@ -119,6 +119,23 @@ def test_event_time_sessions_equal_a_plain_loop(spark, sf_small, tmp_path, gap,
     assert late and sorted(r.seq for r in stored.collect()) == sorted(late)
 
 
+def test_late_readings_and_sessions_lie_in_files_of_their_own(spark, tmp_path):
+    # made up for the test: repeated arrivals, a null level, a null id, and readings behind the watermark
+    rows = [(1, "s1", 100, 5), (1, "s1", 100, 5), (2, None, 101, 1), (3, "s2", 200, None), (4, "s1", 200, 7), (5, "s1", 50, 2),
+            (6, None, 60, 3), (7, "s2", 300, 4)]
+    spark.createDataFrame(rows, "seq long, id string, ts long, vc int").withColumn("pt", F.timestamp_seconds("ts")) \
+        .write.parquet(str(tmp_path / "readings.parquet"))
+    run = uuid.uuid4().hex
+    found = streams.sessions_event_time(spark, str(tmp_path), run=run)
+    out = job_dir(spark, "sessions_event_time", run)
+    assert sorted((r.id or "", r.n, r.vc_sum) for r in found.collect()) == \
+        [("", 1, 1), ("s1", 1, 5), ("s1", 1, 7), ("s2", 1, 4)]
+    assert sorted((r.seq, r.id, r.vc) for r in spark.read.parquet(f"{out}/late").collect()) == [(5, "s1", 2), (6, None, 3)]
+    kinds = spark.read.parquet(f"{out}/rows").groupBy(F.input_file_name()).agg(
+        F.collect_set(F.col("late_seq").isNull()).alias("kinds")).collect()
+    assert sorted(set(tuple(r.kinds) for r in kinds)) == [(False,), (True,)]
+
+
 def test_user_code_gives_the_same_rows_on_a_table_and_a_stream(spark, sf_small, tmp_path):
     run = uuid.uuid4().hex
     for _ in grow(spark, sf_small, str(tmp_path), "readings", 3):

@@ -99,14 +99,21 @@ def process_table(rows: DataFrame, key: str, processor: Callable[[], KeyedProces
     return _results(step(with_watermarks(rows, delay_ms), nothing, key, processor, output, watermark, clock))
 
 
+def stored_rows(spark: SparkSession, out: str, output: T.StructType) -> DataFrame:
+    """What the micro-batches of :func:`process_stream` in ``out`` emitted so far, without the rows that ``end_of_input`` adds."""
+    return read_batches(spark, f"{out}/rows", output)
+
+
 def process_stream(spark: SparkSession, stream: DataFrame, out: str, key: str, processor: Callable[[], KeyedProcessor],
                    output: T.StructType, delay_ms: int = 0, end_of_input: bool = False, available_now: bool = True,
-                   trigger_seconds: float = 2.0) -> DataFrame:
+                   trigger_seconds: float = 2.0, aside: str | None = None) -> DataFrame:
     """As :func:`process_table`, over a stream in order of ``seq``; returns all that was emitted so far.
 
     Checkpoint, states and output lie in ``out``; run the job there again to go
     on after a stop. The rows that ``end_of_input`` adds are not stored, so
-    more input may follow.
+    more input may follow. Rows that have a value in the column ``aside`` are
+    stored in files of their own: who reads only these, or only the others,
+    skips the rest.
     """
     seen = BatchTable(spark, f"{out}/seen", "seq long")
     states = BatchTable(spark, f"{out}/states", STATES)
@@ -120,16 +127,20 @@ def process_stream(spark: SparkSession, stream: DataFrame, out: str, key: str, p
             watermark = None if highest is None else highest - delay_ms - 1
             stepped = step(with_watermarks(rows, delay_ms, past.get("highest")), states.read(batch_id), key, processor, output,
                            watermark, clock).persist()
-            _results(stepped).write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+            # the states come first: this fills the cache once, before the results read it from two sides
             kept = stepped.where("_key IS NOT NULL").select(F.col("_key").alias("key"), F.col("_state").alias("state"))
             states.write(kept.withColumn(SLOT, F.lit(0)), batch_id, replace=True)
+            results = _results(stepped)
+            if aside:
+                results = results.where(F.col(aside).isNull()).unionByName(results.where(F.col(aside).isNotNull()))
+            results.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
             remember_arrivals(seen, rows, batch_id, highest=highest, clock=clock)
             stepped.unpersist()
         finally:
             rows.unpersist()
 
     runner.run_each_batch(stream, write, f"{out}/checkpoint", available_now, trigger_seconds)
-    emitted = read_batches(spark, f"{out}/rows", output)
+    emitted = stored_rows(spark, out, output)
     if not end_of_input:
         return emitted
     nothing = spark.createDataFrame([], T.StructType([*stream.schema.fields, T.StructField("wm_ms", T.LongType())]))
