sink_rolling_files: drop repeated arrivals after the range shuffle

Symptom: Readings were shuffled twice, once to drop repeated arrivals and once to give each writer a range of arrivals, and the first shuffle was read a second time to find the ranges.
Evidence: Over 0.07 GB of readings the job wrote 184 MB of shuffle data and read 277 MB.
Fix: The table is dealt by ranges of seq first. Repeats then lie next to each other, and the sort that the writers need anyway finds them, with no hash table. Spark now reads the table itself a second time to find the ranges (rows read 4,117,305 -> 8,157,304).
Effect: at 1 GB of input CPU 843 -> 605 s, shuffle 1.87 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.00 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 5298 -> 4141 s, shuffle 11.88 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 6.01 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 185 -> 101 MB; with hot keys, at 1 GB of input CPU 828 -> 651 s, shuffle 1.87 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.99 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -52,8 +52,8 @@ def sink_rolling_files(spark: SparkSession, base_dir: str, out: str | None = Non
     """
     configure(spark)
     out = out or job_dir(spark, "sink_rolling_files")
-    r = arrivals(read_table(spark, base_dir, "readings"), "id", "ts", "vc")
-    lines = r.select("seq", fsink.reading_line().alias("line")).repartitionByRange("seq")
+    r = arrivals(read_table(spark, base_dir, "readings"), "id", "ts", "vc", ranges=True)
+    lines = r.select("seq", fsink.reading_line().alias("line"))
     fsink.roll_files(lines, f"{out}/parts", f"{out}/_report", limit_bytes=limit_bytes, prefix=prefix, suffix=suffix)
     return spark.read.parquet(f"{out}/_report")
 

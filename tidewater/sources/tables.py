@@ -9,7 +9,7 @@ so the shuffle carries only what the job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import fit_partitions, table_path
@@ -24,13 +24,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def arrivals(df: DataFrame, *columns: str, seq: str = "seq") -> DataFrame:
+def arrivals(df: DataFrame, *columns: str, seq: str = "seq", ranges: bool = False) -> DataFrame:
     """One row per distinct ``seq`` with the given columns (``seq`` included).
 
     Rows of one ``seq`` are identical, so whole rows are compared: that needs no sort.
+    With ``ranges`` every partition holds a contiguous range of ``seq``, in order. Jobs that
+    need this anyway save a shuffle, since repeats then lie next to each other.
     """
     cols = [seq] + [c for c in columns if c != seq]
-    return df.select(*cols).distinct()
+    rows = df.select(*cols)
+    if not ranges:
+        return rows.distinct()
+    repeat = F.row_number().over(Window.partitionBy(*cols).orderBy(seq))
+    return rows.repartitionByRange(seq).withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat")
 
 
 def event_time(ts: str | Column = "ts") -> Column:
