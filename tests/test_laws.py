@@ -95,6 +95,17 @@ def test_user_aggregate_ignores_partitioning(spark, sf_small):
     assert canon(spark_rows(base)) == canon(spark_rows(other.select(*base.columns)))
 
 
+def test_mean_aggregate_looks_for_nulls_only_where_they_can_be(monkeypatch):
+    add, big = udfs.mean_aggregate().add, 2**31 - 1
+    for levels in (pd.Series([3, None, 4]), pd.Series([3, None, 4], dtype="Int32"), pd.Series([3, None, 4], dtype=object)):
+        assert add((1, 10), levels) == (3, 17)
+    for kind in ("int32", "Int32", "int64", "float64", object):
+        assert add((1, 10), pd.Series([], dtype=kind)) == (1, 10)
+        assert add((0, 0), pd.Series([big, big, -1], dtype=kind)) == (3, 2 * big - 1)
+    monkeypatch.setattr(pd.Series, "dropna", lambda self: pytest.fail("whole numbers hold no nulls"))
+    assert add((1, 10), pd.Series([3, 4], dtype="int32")) == (3, 17)
+
+
 def test_keyed_process_jumps_equal_jump_alerts(spark, sf_small):
     out = udf_jobs.keyed_process(spark, sf_small)
     jumps = out.where(F.col("kind") == "jump").select("seq", "id", "vc", "previous")

udaf_accumulator: add up a sensor's levels without pandas copies

Symptom: Most of the CPU time went into adding levels to the default aggregate in Python, not into reading or shuffling.
Evidence: Over 0.07 GB the step was called 252,653 times, once for each sensor in each task, mostly with a few levels. Every call counted nulls, dropped them and converted the type, each with a new pandas object: 728 Python CPU seconds a GB.
Fix: Levels that arrive as whole numbers hold no nulls and are added up directly; all others are cleaned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 535 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 21272 -> 4621 s, shuffle 7.94 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1251 -> 536 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -145,11 +145,19 @@ class Aggregate:
     schema: T.StructType = field(default_factory=T.StructType)
 
 
+def _add_levels(acc: tuple[int, int], levels: pd.Series) -> tuple[int, int]:
+    """Count and sum of ``levels`` added to ``acc``; called for every key of a batch, most with few rows."""
+    values = levels.to_numpy()
+    if values.dtype.kind != "i":  # only other types can hold nulls
+        values = levels.dropna().astype("int64").to_numpy()
+    return acc[0] + len(values), acc[1] + int(values.sum(dtype="int64"))
+
+
 def mean_aggregate() -> Aggregate:
     """(count, sum) accumulator returning n, vc_sum and vc_avg = sum / count."""
     return Aggregate(
         create=lambda: (0, 0),
-        add=lambda acc, v: (acc[0] + int(v.count()), acc[1] + int(v.dropna().astype("int64").sum())),
+        add=_add_levels,
         merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
         result=lambda acc: {"n": acc[0], "vc_sum": acc[1], "vc_avg": acc[1] / acc[0] if acc[0] else None},
         schema=T.StructType([T.StructField("n", T.LongType()), T.StructField("vc_sum", T.LongType()),
